@@ -14,9 +14,27 @@ _VISIBLE = r"[^\x00-\x20]"
 # Characters U+0020 and below at either end of a field.
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Optionally signed whole number.
-_WHOLE = r"^[+-]?[0-9]+$"
+_WHOLE_BODY = r"[+-]?+[0-9]++"
 # Optionally signed decimal such as 12, 5. or .434; no exponent, NaN or infinity.
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_DECIMAL_BODY = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
+_WHOLE = r"^" + _WHOLE_BODY + r"\z"
+_DECIMAL = r"^" + _DECIMAL_BODY + r"\z"
+_PAD = r"[\x00-\x20]*+"
+
+
+def record_pattern(text_positions, int_positions, decimal_positions) -> str:
+    """One anchored regex for a whole quote-free line of comma-separated fields.
+
+    Every listed position must hold its kind of value (padding of characters
+    U+0020 and below allowed); text positions may hold anything but a comma;
+    further fields are ignored.  One match per line replaces a check per field,
+    and possessive quantifiers keep a failing match linear in the line length.
+    """
+    kinds = {p: "[^,]*+" for p in text_positions}
+    kinds.update({p: _PAD + _WHOLE_BODY + _PAD for p in int_positions})
+    kinds.update({p: _PAD + _DECIMAL_BODY + _PAD for p in decimal_positions})
+    body = ",".join(kinds[p] for p in range(max(kinds) + 1))
+    return r"(?s)^" + body + r"(?:,.*)?\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -57,9 +75,14 @@ def clean_line(line: Column) -> Column:
     return fill_empty_fields(strip_marker(line))
 
 
+def unquote(line: Column) -> Column:
+    """Remove every ``"``."""
+    return F.translate(line, '"', "")
+
+
 def split_fields(line: Column) -> Column:
     """Remove every ``"`` and split on commas, keeping trailing empty fields."""
-    return F.split(F.translate(line, '"', ""), ",", -1)
+    return F.split(unquote(line), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:

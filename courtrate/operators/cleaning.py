@@ -16,8 +16,10 @@ from courtrate.functions.text import (
     clean_line,
     field,
     is_kept,
+    record_pattern,
     split_fields,
     trim_control,
+    unquote,
     valid_decimal,
     valid_int,
 )
@@ -34,6 +36,12 @@ NUMERIC_POSITIONS = tuple(INT_FIELDS) + tuple(
     (name, DOUBLE_FIRST_POSITION + i) for i, name in enumerate(DOUBLE_FIELDS)
 )
 _INT_NAMES = {name for name, _ in INT_FIELDS}
+_INT_POSITIONS = [p for _, p in INT_FIELDS]
+_RECORD = record_pattern(
+    text_positions=[0, 1] + [p for _, p in STRING_FIELDS],
+    int_positions=_INT_POSITIONS,
+    decimal_positions=[p for n, p in NUMERIC_POSITIONS if n not in _INT_NAMES],
+)
 
 
 def stage_lines(current: DataFrame) -> DataFrame:
@@ -77,16 +85,22 @@ def _failing_value() -> Column:
     return branches
 
 
+def _valid_record() -> Column:
+    """The whole-line check: field layout by one regex, then the int range of the int fields."""
+    fits = F.lit(True)
+    for pos in _INT_POSITIONS:
+        fits = fits & field(F.col("_f"), pos).try_cast("int").isNotNull()
+    return unquote(F.col("line")).rlike(_RECORD) & fits
+
+
 def _judge(staged: DataFrame) -> DataFrame:
-    """Split fields and find the first failure (NULL when the line is valid)."""
-    f = _with_fields(staged).withColumn("_n", F.size("_f"))
-    return f.withColumn(
-        "_bad",
-        F.when(F.col("_n") < STAGED_FIELD_COUNT, F.lit("too_few_fields")).otherwise(_first_failure()),
-    )
+    """Split fields and flag valid lines (``_ok``)."""
+    f = staged.withColumn("_f", split_fields(F.col("line")))
+    return f.withColumn("_ok", F.coalesce(_valid_record(), F.lit(False)))
 
 
 def _typed(f: DataFrame) -> DataFrame:
+    """Typed columns of valid lines; casts trim characters U+0020 and below themselves."""
     cols = [F.col("line_id"), F.col("league"), F.col("year")]
     positions = dict(STRING_FIELDS)
     positions.update(dict(NUMERIC_POSITIONS))
@@ -95,15 +109,15 @@ def _typed(f: DataFrame) -> DataFrame:
         if name in dict(STRING_FIELDS):
             cols.append(raw.alias(name))
         elif name in _INT_NAMES:
-            cols.append(trim_control(raw).cast("int").alias(name))
+            cols.append(raw.cast("int").alias(name))
         else:
-            cols.append(trim_control(raw).cast("double").alias(name))
+            cols.append(raw.cast("double").alias(name))
     return f.select(*cols)
 
 
 def parse_lines(staged: DataFrame) -> DataFrame:
     """Typed player-season rows of the staged lines whose every field is valid."""
-    return _typed(_judge(staged).filter(F.col("_bad").isNull()))
+    return _typed(_judge(staged).filter(F.col("_ok")))
 
 
 def reject_lines(staged: DataFrame) -> DataFrame:
@@ -113,7 +127,11 @@ def reject_lines(staged: DataFrame) -> DataFrame:
     for ``bad_number``, ``field`` names the first failing numeric field and
     ``value`` holds its text before trimming.
     """
-    j = _judge(staged).filter(F.col("_bad").isNotNull())
+    j = _judge(staged).filter(~F.col("_ok"))
+    j = j.withColumn("_n", F.size("_f")).withColumn(
+        "_bad",
+        F.when(F.col("_n") < STAGED_FIELD_COUNT, F.lit("too_few_fields")).otherwise(_first_failure()),
+    )
     too_few = F.col("_bad") == F.lit("too_few_fields")
     return j.select(
         "line_id",
@@ -129,6 +147,4 @@ def reject_lines(staged: DataFrame) -> DataFrame:
 
 def accepted_flag(staged: DataFrame) -> DataFrame:
     """Staged lines with a boolean ``accepted`` column, for counting both outcomes in one pass."""
-    return _judge(staged).select(
-        *[c for c in staged.columns], F.col("_bad").isNull().alias("accepted")
-    )
+    return _judge(staged).select(*[c for c in staged.columns], F.col("_ok").alias("accepted"))

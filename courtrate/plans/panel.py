@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from courtrate.operators import careers, cleaning, deliveries, scoring
-from courtrate.plans.joins import materialize
+from courtrate.plans.joins import materialize, spread_small_input
 from courtrate.schema import rated_columns
 from courtrate.sources.tables import read_landing
 
@@ -35,7 +35,7 @@ class Panel:
     @cached_property
     def current(self) -> DataFrame:
         """Lines of each file's current delivery, with file name and year."""
-        return deliveries.current_lines(self.landing.files, self.landing.lines)
+        return deliveries.current_lines(self.landing.files, spread_small_input(self.landing.lines))
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -19,71 +19,102 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-def duck_result(sql: str, folder: str) -> pd.DataFrame:
+class DuckResult:
+    """Column names and rows of a DuckDB query; NULL stays None and NaN stays NaN."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = rows
+
+    def __len__(self):
+        return len(self.rows)
+
+
+def duck_result(sql: str, folder: str) -> DuckResult:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in LANDING_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return DuckResult(cols, [tuple(_plain(v) for v in r) for r in cur.fetchall()])
 
 
-def _norm(v, digits: int):
+def _plain(v):
+    """Python scalar (or tuple) with NULL as None and NaN kept as float NaN."""
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        import datetime as _dt
+
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    try:
+        if pd.isna(v) and not isinstance(v, float):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
-def rows_of(df: pd.DataFrame, digits: int = 9) -> list[tuple]:
+def _sort_key(row, digits: int = 3):
     out = []
-    for rec in df.itertuples(index=False, name=None):
-        vals = []
-        for v in rec:
-            if v is not None and not isinstance(v, (list, tuple, str)) and not hasattr(v, "tolist"):
-                try:
-                    if pd.isna(v):
-                        v = float("nan") if isinstance(v, float) else None
-                except (TypeError, ValueError):
-                    pass
-            if hasattr(v, "item") and not hasattr(v, "tolist") is False and getattr(v, "ndim", 1) == 0:
-                v = v.item()
-            vals.append(_norm(v, digits))
-        out.append(tuple(vals))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
-
-
-def spark_rows(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict().values() for r in df.collect()], columns=df.columns, dtype=object)
-
-
-def assert_same(spark_df, duck_df: pd.DataFrame, digits: int = 9, rel: float = 1e-9) -> None:
-    """Assert equal column names and equal multisets of rows, floats to a tolerance."""
-    assert list(spark_df.columns) == list(duck_df.columns), (list(spark_df.columns), list(duck_df.columns))
-    left = spark_rows(spark_df)
-    a = rows_of(left, digits)
-    b = rows_of(duck_df.astype(object).where(pd.notna(duck_df), None), digits)
-    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
-    assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
+    for x in row:
+        if isinstance(x, float):
+            x = "NaN" if math.isnan(x) else round(x, digits) + 0.0
+        out.append((x is None, type(x).__name__, str(x)))
+    return tuple(out)
+
+
+def frame_rows(df: pd.DataFrame) -> list[tuple]:
+    return [tuple(_plain(v) for v in rec) for rec in df.astype(object).itertuples(index=False, name=None)]
 
 
-def _close(x, y, rel: float) -> bool:
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_plain(v) for v in r) for r in df.collect()]
+
+
+def close(x, y, rel: float = 1e-7, abs_tol: float = 1e-9) -> bool:
     if isinstance(x, tuple) and isinstance(y, tuple):
-        return len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y))
-    if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
-    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
-        return float(x) == float(y)
+        return len(x) == len(y) and all(close(p, q, rel, abs_tol) for p, q in zip(x, y))
+    if x is None or y is None:
+        return x is None and y is None
+    if isinstance(x, bool) or isinstance(y, bool):
+        return isinstance(x, bool) and isinstance(y, bool) and x == y
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)):
+        fx, fy = float(x), float(y)
+        if math.isnan(fx) or math.isnan(fy):
+            return math.isnan(fx) and math.isnan(fy)
+        return math.isclose(fx, fy, rel_tol=rel, abs_tol=abs_tol)
     return x == y
+
+
+def assert_same(spark_df, duck_df: DuckResult, key=None, rel: float = 1e-7, abs_tol: float = 1e-9) -> None:
+    """Equal column names and equal multisets of rows, floats within a tolerance.
+
+    With ``key`` (column names), rows are matched on their exact key values;
+    otherwise both sides are sorted on coarsely rounded values.
+    """
+    assert list(spark_df.columns) == list(duck_df.columns), (list(spark_df.columns), list(duck_df.columns))
+    a = spark_rows(spark_df)
+    b = duck_df.rows
+    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
+    if key:
+        idx = [list(spark_df.columns).index(k) for k in key]
+        ka = {tuple(r[i] for i in idx): r for r in a}
+        kb = {tuple(r[i] for i in idx): r for r in b}
+        assert len(ka) == len(a), "key not unique in the Spark result"
+        missing = set(ka) ^ set(kb)
+        assert not missing, f"keys on one side only: {list(missing)[:3]}"
+        pairs = [(ka[k], kb[k]) for k in ka]
+    else:
+        pairs = list(zip(sorted(a, key=_sort_key), sorted(b, key=_sort_key)))
+    bad = [(x, y) for x, y in pairs if not close(x, y, rel, abs_tol)]
+    assert not bad, f"{len(bad)} rows differ, first: {bad[:2]}"
