@@ -207,6 +207,25 @@ def career_trends_first_delta_nan(spark: SparkSession, data_dir: str) -> DataFra
     return write_trend_tables(careers.trends(deltas), LEGACY_AGE_TREND_TABLE, LEGACY_EXP_TREND_TABLE)
 
 
+CAREER_TRENDS_FIRST_DELTA_NAN_SQL = with_ctes(BASE_CTES, RATED_CTES, CAREER_CTES, """
+nan_deltas AS (
+  SELECT league, age, experience, zTOT, nTOT,
+    CASE WHEN career_row = 1 AND zTOT IS NOT NULL THEN 'NaN'::DOUBLE ELSE deltaZ END AS deltaZ,
+    CASE WHEN career_row = 1 AND nTOT IS NOT NULL THEN 'NaN'::DOUBLE ELSE deltaN END AS deltaN
+  FROM deltas
+),
+by_axis AS (
+  SELECT league, 'age' AS axis, age AS ageOrExp, zTOT, nTOT, deltaZ, deltaN FROM nan_deltas
+  UNION ALL
+  SELECT league, 'exp' AS axis, experience AS ageOrExp, zTOT, nTOT, deltaZ, deltaN FROM nan_deltas
+)
+""") + f"""
+SELECT league, axis, CAST(ageOrExp AS INTEGER) AS ageOrExp,
+  {TREND_STATS_SQL}
+FROM by_axis GROUP BY league, axis, ageOrExp
+"""
+
+
 def career_trends_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and experience curves pooled over all leagues (careers still per league)."""
     return careers.trends(Panel(spark, data_dir).deltas, ids=())

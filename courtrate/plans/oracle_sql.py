@@ -66,13 +66,10 @@ staged AS (
   FROM cur_lines
   WHERE regexp_matches(line, '[^\\x00-\\x20]') AND NOT starts_with(line, 'Rk')
 ),
-fields AS (
-  SELECT *, string_split(replace(line, '"', ''), ',') AS f FROM staged
-),
 judged AS (
   SELECT *, len(f) AS n_fields,
          CASE WHEN len(f) < 31 THEN 'too_few_fields' ELSE {_FIRST_BAD} END AS bad
-  FROM fields
+  FROM (SELECT *, string_split(replace(line, '"', ''), ',') AS f FROM staged)
 ),
 parsed AS (
   SELECT {_PARSED_ORDER} FROM (
@@ -174,3 +171,19 @@ TREND_STATS_SQL = ",\n  ".join(
     f"max({c}) AS {m}_max, min({c}) AS {m}_min"
     for m, c in (("valueZ", "zTOT"), ("valueN", "nTOT"), ("deltaZ", "deltaZ"), ("deltaN", "deltaN"))
 )
+
+
+def judged_cte(name: str, source: str) -> str:
+    """``name``: rows of ``source`` (which has a staged ``line``) with ``bad``, the first failure."""
+    return f"""
+{name} AS (
+  SELECT *, CASE WHEN len(f) < 31 THEN 'too_few_fields' ELSE {_FIRST_BAD} END AS bad
+  FROM (SELECT *, string_split(replace(line, '"', ''), ',') AS f FROM {source})
+)
+"""
+
+
+STAGE_EXPR = (
+    "CAST(year AS VARCHAR) || ',' || replace(replace(replace(raw, '*', ''), ',,', ',0,'), ',,', ',0,')"
+)
+KEPT_EXPR = "(regexp_matches(raw, '[^\\x00-\\x20]') AND NOT starts_with(raw, 'Rk'))"

@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtrate.operators import deliveries, names, quality, ratings, rosters
-from courtrate.plans.oracle_sql import BASE_CTES, CAREER_CTES, RATED_CTES, with_ctes
+from courtrate.plans.oracle_sql import (
+    BASE_CTES,
+    CAREER_CTES,
+    KEPT_EXPR,
+    RATED_CTES,
+    STAGE_EXPR,
+    judged_cte,
+    with_ctes,
+)
 from courtrate.plans.panel import Panel
 
 _RATED = with_ctes(BASE_CTES, RATED_CTES)
@@ -500,6 +508,31 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("delivery_validation")
 
 
+VALIDATE_DELIVERIES_SQL = with_ctes(
+    """
+f AS (SELECT *, TRY_CAST(substr(file_name, length(league) + 10, 4) AS INTEGER) AS year FROM season_files),
+cur AS (SELECT delivery_id FROM (SELECT *, row_number() OVER (PARTITION BY file_name
+          ORDER BY delivered_at DESC, delivery_id DESC) AS rn FROM season_files) WHERE rn = 1),
+l AS (SELECT l.delivery_id, l.line AS raw, f.year FROM season_lines l JOIN f USING (delivery_id)),
+st AS (SELECT delivery_id, """ + STAGE_EXPR + """ AS line FROM l WHERE """ + KEPT_EXPR + """)
+""",
+    judged_cte("j", "st"),
+) + """
+SELECT f.delivery_id, f.file_name, f.league,
+  CAST(coalesce(r.n, 0) AS INTEGER) AS received_lines, f.expected_lines,
+  CASE WHEN f.expected_lines IS NOT NULL THEN coalesce(r.n, 0) = f.expected_lines END AS complete,
+  coalesce(r.hdr, false) AS has_header,
+  CAST(coalesce(d.data_lines, 0) AS INTEGER) AS data_lines,
+  CAST(coalesce(d.rejected, 0) AS INTEGER) AS rejected_lines,
+  f.delivery_id IN (SELECT delivery_id FROM cur) AS is_current,
+  regexp_full_match(file_name, 'leagues_' || league || '_[0-9]{4}_.*\\.csv') AS name_ok
+FROM f
+LEFT JOIN (SELECT delivery_id, count(*) AS n, bool_or(starts_with(raw, 'Rk,Player,')) AS hdr FROM l GROUP BY 1) r USING (delivery_id)
+LEFT JOIN (SELECT delivery_id, count(*) AS data_lines, count(*) FILTER (WHERE bad IS NOT NULL) AS rejected
+           FROM j GROUP BY 1) d USING (delivery_id)
+"""
+
+
 def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, the seasons missing between its first and last delivered season."""
     return deliveries.season_coverage(Panel(spark, data_dir).landing.files)
@@ -519,6 +552,38 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_quality_report(Panel(spark, data_dir).current)
 
 
+FILE_QUALITY_REPORT_SQL = with_ctes(
+    BASE_CTES,
+    """
+k AS (SELECT file_name, league, year, line AS raw,
+        NOT regexp_matches(line, '[^\\x00-\\x20]') AS blank,
+        regexp_matches(line, '[^\\x00-\\x20]') AND starts_with(line, 'Rk') AS header
+      FROM cur_lines),
+dl AS (SELECT *, """ + STAGE_EXPR + """ AS line,
+         string_split(replace(raw, '*', ''), ',') AS parts
+       FROM k WHERE NOT blank AND NOT header)
+""",
+    judged_cte("jd", "dl"),
+) + """
+SELECT k.file_name, k.league, k.year, CAST(count(*) AS INTEGER) AS lines,
+  CAST(count(*) FILTER (WHERE blank) AS INTEGER) AS blank_lines,
+  CAST(count(*) FILTER (WHERE header) AS INTEGER) AS header_lines,
+  CAST(count(*) FILTER (WHERE NOT blank AND NOT header) AS INTEGER) AS data_lines,
+  CAST(coalesce(any_value(q.accepted), 0) AS INTEGER) AS accepted,
+  CAST(coalesce(any_value(q.rejected), 0) AS INTEGER) AS rejected,
+  CAST(coalesce(any_value(q.starred), 0) AS INTEGER) AS starred_lines,
+  CAST(coalesce(any_value(q.filled), 0) AS INTEGER) AS filled_fields,
+  CAST(coalesce(any_value(q.repeated), 0) AS INTEGER) AS repeated_lines
+FROM k LEFT JOIN (
+  SELECT file_name, count(*) FILTER (WHERE bad IS NULL) AS accepted, count(*) FILTER (WHERE bad IS NOT NULL) AS rejected,
+    count(*) FILTER (WHERE contains(raw, '*')) AS starred,
+    sum(len(list_filter(parts[2:len(parts) - 1], lambda x: x = ''))) AS filled,
+    count(*) - count(DISTINCT raw) AS repeated
+  FROM jd GROUP BY file_name) q USING (file_name)
+GROUP BY k.file_name, k.league, k.year
+"""
+
+
 def player_name_search(spark: SparkSession, data_dir: str, q: str = "  ann   ALPHA ") -> DataFrame:
     """Careers whose name matches ``q`` regardless of case, accents and spacing."""
     return names.player_name_search(Panel(spark, data_dir).parsed, q)
