@@ -71,3 +71,42 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+def overwrite_partitions(df: DataFrame, name: str, partition_by) -> None:
+    """Replace only the partitions present in ``df`` of a partitioned table; create it if absent.
+
+    Rewriting whole partitions makes the write idempotent: replaying it with
+    the same rows leaves the table unchanged, which is what makes streaming
+    batches safe to re-run after a failure.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, name)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(location)
+    )
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
+def table_or_none(spark: SparkSession, name: str) -> DataFrame | None:
+    """The table if the catalog or its storage location has it, else None."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return None
+
+
+def replace_partitioned(df: DataFrame, name: str, partition_by) -> None:
+    """Replace a partitioned table whole, dropping partitions absent from ``df``."""
+    spark = df.sparkSession
+    location = table_location(spark, name)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(location)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")
+    spark.catalog.recoverPartitions(name)

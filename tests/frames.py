@@ -33,10 +33,12 @@ class DuckResult:
 def duck_result(sql: str, folder: str) -> DuckResult:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    import glob
+
     for t in LANDING_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+        pattern = os.path.join(folder, f"{t}*.parquet")
+        if glob.glob(pattern):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{pattern}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return DuckResult(cols, [tuple(_plain(v) for v in r) for r in cur.fetchall()])
