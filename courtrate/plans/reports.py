@@ -592,3 +592,26 @@ def player_name_search(spark: SparkSession, data_dir: str, q: str = "  ann   ALP
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of one league written differently that are the same after normalisation."""
     return names.name_variants(Panel(spark, data_dir).parsed)
+
+
+def similar_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rated season, the five most similar seasons of other players in its league."""
+    from courtrate.operators.neighbors import similar_player_seasons as nearest
+
+    panel = Panel(spark, data_dir)
+    return nearest(panel.rated, categories=panel.categories)
+
+
+SIMILAR_PLAYER_SEASONS_SQL = _RATED + """
+, pts AS (SELECT line_id, league, name, nFG, nFT, n3P, nTRB, nAST, nSTL, nBLK, nTOV, nPTS FROM rated
+          WHERE nFG IS NOT NULL AND nFT IS NOT NULL AND n3P IS NOT NULL AND nTRB IS NOT NULL AND nAST IS NOT NULL
+            AND nSTL IS NOT NULL AND nBLK IS NOT NULL AND nTOV IS NOT NULL AND nPTS IS NOT NULL),
+d AS (SELECT a.line_id, b.line_id AS neighbor_line_id,
+        sqrt((a.nFG - b.nFG) ^ 2 + (a.nFT - b.nFT) ^ 2 + (a.n3P - b.n3P) ^ 2 + (a.nTRB - b.nTRB) ^ 2
+           + (a.nAST - b.nAST) ^ 2 + (a.nSTL - b.nSTL) ^ 2 + (a.nBLK - b.nBLK) ^ 2 + (a.nTOV - b.nTOV) ^ 2
+           + (a.nPTS - b.nPTS) ^ 2) AS distance
+      FROM pts a JOIN pts b ON a.league = b.league AND a.name <> b.name)
+SELECT line_id, CAST(neighbor_rank AS INTEGER) AS neighbor_rank, neighbor_line_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY distance, neighbor_line_id) AS neighbor_rank FROM d)
+WHERE neighbor_rank <= 5
+"""
