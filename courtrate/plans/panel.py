@@ -20,9 +20,13 @@ from courtrate.sources.tables import read_landing
 
 
 class Panel:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Intermediates of one landing folder, or of given landing tables (``landing=``)."""
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, landing=None):
         self.spark = spark
         self.data_dir = data_dir
+        if landing is not None:
+            self.__dict__["landing"] = landing
 
     @cached_property
     def landing(self):
