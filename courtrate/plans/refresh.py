@@ -81,12 +81,14 @@ class StageLog:
 
 
 def clean_stage(spark: SparkSession, data_dir: str) -> None:
+    """Clean job: current content of every file into the staged table, partitioned by league and year."""
     landing = read_landing(spark, data_dir, with_categories=False)
     current = deliveries.current_lines(landing.files, spread_small_input(landing.lines))
     write_table(cleaning.stage_lines(current), STAGED_TABLE, partition_by=["league", "year"])
 
 
 def rate_stage(spark: SparkSession, data_dir: str) -> None:
+    """Rating job: staged table into the rejects table and the rated ``player`` table."""
     staged = spark.table(STAGED_TABLE).select(*STAGED_COLUMNS)
     categories = read_landing(spark, data_dir).categories()
     write_table(cleaning.reject_lines(staged), REJECTS_TABLE)
@@ -95,6 +97,7 @@ def rate_stage(spark: SparkSession, data_dir: str) -> None:
 
 
 def trends_stage(spark: SparkSession, data_dir: str) -> None:
+    """Trend job: ``player`` table into the ``age_trend`` and ``exp_trend`` tables."""
     rated = spark.table(PLAYER_TABLE)
     write_trend_tables(careers.trends(careers.career_deltas(rated)), AGE_TREND_TABLE, EXP_TREND_TABLE)
 
