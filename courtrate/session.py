@@ -69,6 +69,15 @@ def state_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_root(spark), *parts)
 
 
+def stream_path(spark: SparkSession, *parts: str) -> str:
+    """Progress of a streaming job, kept in the warehouse beside the tables it writes.
+
+    Stream progress and the tables it describes must live and die together: a
+    checkpoint that outlived its tables would resume and write nothing.
+    """
+    return output_path(spark, "_streams", *parts)
+
+
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, used to keep state of different inputs apart."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:10]

@@ -94,9 +94,29 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by) -> None:
     spark.catalog.refreshTable(name)
 
 
+def ensure_table(spark: SparkSession, name: str) -> bool:
+    """Register a table written by this library from its storage location if the catalog lost it.
+
+    Returns whether the table exists afterwards.
+    """
+    if spark.catalog.tableExists(name):
+        return True
+    location = table_location(spark, name)
+    try:
+        spark.read.parquet(location).schema
+    except Exception:  # nothing stored there yet
+        return False
+    spark.catalog.createTable(name, path=location, source="parquet")
+    try:
+        spark.catalog.recoverPartitions(name)
+    except Exception:  # not partitioned
+        pass
+    return True
+
+
 def table_or_none(spark: SparkSession, name: str) -> DataFrame | None:
     """The table if the catalog or its storage location has it, else None."""
-    if spark.catalog.tableExists(name):
+    if ensure_table(spark, name):
         return spark.table(name)
     return None
 

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 from courtrate.operators import careers, cleaning, scoring
 from courtrate.plans.joins import materialize
 from courtrate.schema import BASKETBALL_CATEGORIES, PLAYER_KEYS, TREND_COLUMNS, rated_columns
-from courtrate.session import source_tag, state_path
-from courtrate.sources.sinks import overwrite_partitions, replace_partitioned, table_or_none, write_table
+from courtrate.session import source_tag, stream_path
+from courtrate.sources.sinks import (
+    ensure_table,
+    overwrite_partitions,
+    replace_partitioned,
+    table_or_none,
+    write_table,
+)
 from courtrate.streaming import state as st
 from courtrate.streaming.ingest import staged_for_seasons
 from courtrate.streaming.sources import delivery_stream, landed_lines
@@ -70,7 +76,7 @@ def incremental_rating_refresh(spark: SparkSession, landing_dir: str, max_files_
     player_table = f"player_stream_{tag}"
     rejects_table = f"rejects_player_stream_{tag}"
     state_table = f"player_stream_applied_{tag}"
-    changes_path = state_path(spark, "streams", tag, "player_changes")
+    changes_path = stream_path(spark, tag, "player_changes")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         applied = st.applied_state(spark, state_table)
@@ -102,12 +108,12 @@ def incremental_rating_refresh(spark: SparkSession, landing_dir: str, max_files_
     query = (
         delivery_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", state_path(spark, "streams", tag, "rating"))
+        .option("checkpointLocation", stream_path(spark, tag, "rating"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not spark.catalog.tableExists(player_table):
+    if not ensure_table(spark, player_table):
         return spark.createDataFrame([], scoring_schema(spark, categories))
     return spark.table(player_table).select(*rated_columns(categories))
 
@@ -128,11 +134,12 @@ def incremental_career_refresh(spark: SparkSession, landing_dir: str, max_files_
     tag = source_tag(landing_dir)
     player_table = f"player_stream_{tag}"
     age_table, exp_table = f"age_trend_stream_{tag}", f"exp_trend_stream_{tag}"
-    changes_path = state_path(spark, "streams", tag, "player_changes")
+    changes_path = stream_path(spark, tag, "player_changes")
     cols = ["league", "axis", "ageOrExp"] + list(TREND_COLUMNS)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         leagues = materialize(batch.select("league").distinct())
+        ensure_table(spark, player_table)
         rated = spark.table(player_table).join(leagues, "league")
         trend = materialize(careers.trends(careers.career_deltas(rated)).select(*cols))
         overwrite_partitions(trend.filter(F.col("axis") == "age"), age_table, ["league"])
@@ -144,9 +151,11 @@ def incremental_career_refresh(spark: SparkSession, landing_dir: str, max_files_
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cols))
     query = (
         changes.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", state_path(spark, "streams", tag, "careers"))
+        .option("checkpointLocation", stream_path(spark, tag, "careers"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    if not (ensure_table(spark, age_table) and ensure_table(spark, exp_table)):
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cols))
     return spark.table(age_table).select(*cols).unionByName(spark.table(exp_table).select(*cols))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from courtrate.operators import cleaning
 from courtrate.plans.joins import materialize
 from courtrate.schema import STAGED_COLUMNS
-from courtrate.session import source_tag, state_path
-from courtrate.sources.sinks import overwrite_partitions
+from courtrate.session import source_tag, stream_path
+from courtrate.sources.sinks import ensure_table, overwrite_partitions
 from courtrate.streaming import state as st
 from courtrate.streaming.sources import delivery_stream, landed_lines
 
@@ -54,12 +54,12 @@ def ingest_season_stream(spark: SparkSession, landing_dir: str, max_files_per_tr
     query = (
         delivery_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", state_path(spark, "streams", tag, "ingest"))
+        .option("checkpointLocation", stream_path(spark, tag, "ingest"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not spark.catalog.tableExists(staged_table):
+    if not ensure_table(spark, staged_table):
         return spark.createDataFrame([], "line_id bigint, league string, year int, line string")
     return spark.table(staged_table).select(*STAGED_COLUMNS)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from courtrate.operators import cleaning
 from courtrate.functions.text import is_kept
 from courtrate.operators.deliveries import file_seasons
-from courtrate.session import source_tag, state_path
-from courtrate.sources.sinks import overwrite_partitions, write_table
+from courtrate.session import source_tag, stream_path
+from courtrate.sources.sinks import ensure_table, overwrite_partitions, write_table
 from courtrate.streaming.sources import delivery_stream, landed_lines
 
 
@@ -33,11 +33,13 @@ def delivery_volume_daily(spark: SparkSession, landing_dir: str, max_files_per_t
     query = (
         result.writeStream.outputMode("complete")
         .foreachBatch(lambda df, _id: write_table(df, table))
-        .option("checkpointLocation", state_path(spark, "streams", tag, "volume_daily"))
+        .option("checkpointLocation", stream_path(spark, tag, "volume_daily"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    if not ensure_table(spark, table):
+        return spark.createDataFrame([], "window_start timestamp, deliveries bigint, bytes bigint, lines bigint")
     return spark.table(table)
 
 
@@ -83,12 +85,17 @@ def reject_rate_hourly(spark: SparkSession, landing_dir: str, max_files_per_trig
     query = (
         delivery_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", state_path(spark, "streams", tag, "reject_rate"))
+        .option("checkpointLocation", stream_path(spark, tag, "reject_rate"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    checks = spark.table(checks_table)
+    if not ensure_table(spark, checks_table):
+        checks = spark.createDataFrame(
+            [], "delivery_id bigint, league string, delivered_at timestamp, data_lines bigint, rejected_lines bigint"
+        )
+    else:
+        checks = spark.table(checks_table)
     # One row per delivery even if a batch was recorded under two ids.
     checks = checks.dropDuplicates(["delivery_id"])
     hourly = checks.groupBy("league", F.window("delivered_at", "1 hour").alias("w")).agg(
