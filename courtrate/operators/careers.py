@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtrate.operators.ordered import HOT_KEY_ROWS, previous_values
 from courtrate.schema import PLAYER_KEYS, TREND_MEASURES
 
 CAREER_ORDER = ("experience", "year", "team", "zTOT", "nTOT", "line_id")
@@ -20,24 +21,27 @@ def career_window(keys=PLAYER_KEYS) -> Window:
     return Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in CAREER_ORDER])
 
 
-def career_deltas(rated: DataFrame, first_delta: str = "null", keys=PLAYER_KEYS) -> DataFrame:
+def career_deltas(rated: DataFrame, first_delta: str = "null", keys=PLAYER_KEYS,
+                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Change in zTOT and nTOT since the previous row of the same career.
 
     ``first_delta="null"`` leaves a career's first delta NULL; ``"nan"`` gives it
     NaN (when its own total is defined), the legacy convention.  Missed seasons
-    are bridged without scaling.  A lag over the career window: one shuffle on
-    the player key, then a sort within each partition.
+    are bridged without scaling.  Ordinary careers take a lag over the career
+    window (one shuffle on the player key); a career with more than
+    ``hot_rows`` rows is split over several tasks instead (see ``ordered``).
     """
-    w = career_window(keys)
-    first = F.row_number().over(w) == 1
+    cols = ["line_id", "league", "name", "year", "age", "experience", "team", "zTOT", "nTOT"]
+    prev = previous_values(rated.select(*cols), keys, CAREER_ORDER, ["zTOT", "nTOT"], hot_rows)
+    first = F.col("_first")
 
     def delta(col: str) -> Column:
-        step = F.col(col) - F.lag(col).over(w)
+        step = F.col(col) - F.col(f"_prev_{col}")
         if first_delta == "nan":
             return F.when(first & F.col(col).isNotNull(), F.lit(float("nan"))).otherwise(step)
         return step
 
-    return rated.select(
+    return prev.select(
         "line_id",
         "league",
         "name",
