@@ -37,9 +37,13 @@ TREND_KEY = ["league", "axis", "ageOrExp"]
 
 
 def write_staged(panel: Panel, table: str = STAGED_TABLE) -> DataFrame:
-    """Write staged lines partitioned by league and year, replacing all earlier output."""
-    write_table(panel.staged, table, partition_by=["league", "year"])
-    return panel.spark.table(table).select(*STAGED_COLUMNS)
+    """Write staged lines partitioned by league and year, replacing all earlier output.
+
+    Returns the staged rows just written (listing every season folder again
+    to read them back would only repeat the write's own result).
+    """
+    write_table(panel.staged, table, partition_by=["league", "year"], spread_by="line_id")
+    return panel.staged.select(*STAGED_COLUMNS)
 
 
 def write_rejects(panel: Panel, table: str = REJECTS_TABLE) -> DataFrame:
@@ -59,7 +63,7 @@ def write_trend_tables(trend: DataFrame, age_table: str, exp_table: str) -> Data
 
 def clean_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every file's current content into staged lines, written partitioned by league and year."""
-    return write_staged(Panel(spark, data_dir))
+    return write_staged(Panel.of(spark, data_dir))
 
 
 CLEAN_SEASON_FILES_SQL = with_ctes(BASE_CTES) + "SELECT line_id, league, year, line FROM staged"
@@ -67,7 +71,7 @@ CLEAN_SEASON_FILES_SQL = with_ctes(BASE_CTES) + "SELECT line_id, league, year, l
 
 def parse_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed player-season rows of every staged line whose fields are all valid."""
-    return Panel(spark, data_dir).parsed
+    return Panel.of(spark, data_dir).parsed
 
 
 PARSE_PLAYER_SEASONS_SQL = with_ctes(BASE_CTES) + "SELECT * FROM parsed"
@@ -75,7 +79,7 @@ PARSE_PLAYER_SEASONS_SQL = with_ctes(BASE_CTES) + "SELECT * FROM parsed"
 
 def reject_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every staged line that cannot be parsed, with reason and failing field."""
-    return write_rejects(Panel(spark, data_dir))
+    return write_rejects(Panel.of(spark, data_dir))
 
 
 REJECT_MALFORMED_ROWS_SQL = with_ctes(BASE_CTES) + REJECTS_SELECT
@@ -86,7 +90,7 @@ def rate_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rejected lines are quarantined in the rejects table by the same run.
     """
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     write_rejects(panel)
     write_table(panel.rated, PLAYER_TABLE)
     return spark.table(PLAYER_TABLE).select(*rated_columns(panel.categories))
@@ -97,7 +101,7 @@ RATE_PLAYER_SEASONS_SQL = with_ctes(BASE_CTES, RATED_CTES) + "SELECT * FROM rate
 
 def season_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: rows, mean of the nine rated inputs, sample stddev of the seven counts."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return moments_of(panel.parsed, panel.categories)
 
 
@@ -114,7 +118,7 @@ FROM parsed GROUP BY league, year
 
 def season_score_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: moments of the weighted shooting impacts, range of the count z-scores."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     first = first_scores(panel.parsed, moments_of(panel.parsed, panel.categories), panel.categories)
     return scoring.season_score_extents(first, panel.categories)
 
@@ -133,7 +137,7 @@ FROM first GROUP BY league, year
 
 def player_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's youngest age and every parsed row's experience measured from it."""
-    rows = scoring.with_experience(Panel(spark, data_dir).parsed)
+    rows = scoring.with_experience(Panel.of(spark, data_dir).parsed)
     return rows.select("line_id", "league", "name", "year", "age", "min_age", "experience")
 
 
@@ -147,7 +151,7 @@ FROM parsed
 
 def rating_total_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alternative totals: standardised shooting terms, and totals over defined categories only."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return scoring.total_variants(panel.scored, panel.categories)
 
 
@@ -172,7 +176,7 @@ FROM scored
 
 def career_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rated row, the change in zTOT and nTOT since the previous row of its career."""
-    return Panel(spark, data_dir).deltas
+    return Panel.of(spark, data_dir).deltas
 
 
 CAREER_DELTAS_SQL = with_ctes(BASE_CTES, RATED_CTES, CAREER_CTES) + """
@@ -190,7 +194,7 @@ by_axis AS (
 
 def career_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, age and experience curves of ratings and their changes; writes age_trend, exp_trend."""
-    trend = careers.trends(Panel(spark, data_dir).deltas)
+    trend = careers.trends(Panel.of(spark, data_dir).deltas)
     return write_trend_tables(trend, AGE_TREND_TABLE, EXP_TREND_TABLE)
 
 
@@ -203,7 +207,7 @@ FROM by_axis GROUP BY league, axis, ageOrExp
 
 def career_trends_first_delta_nan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend tables in the legacy convention where a career's first delta is NaN."""
-    deltas = careers.career_deltas(Panel(spark, data_dir).rated, first_delta="nan")
+    deltas = careers.career_deltas(Panel.of(spark, data_dir).rated, first_delta="nan")
     return write_trend_tables(careers.trends(deltas), LEGACY_AGE_TREND_TABLE, LEGACY_EXP_TREND_TABLE)
 
 
@@ -228,7 +232,7 @@ FROM by_axis GROUP BY league, axis, ageOrExp
 
 def career_trends_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and experience curves pooled over all leagues (careers still per league)."""
-    return careers.trends(Panel(spark, data_dir).deltas, ids=())
+    return careers.trends(Panel.of(spark, data_dir).deltas, ids=())
 
 
 CAREER_TRENDS_POOLED_SQL = with_ctes(BASE_CTES, RATED_CTES, CAREER_CTES, _BY_AXIS_SQL) + f"""

@@ -41,6 +41,31 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
+def write_intermediate(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, and later passes read only the
+    columns they use.  Each call writes a new folder of its own.
+    """
+    import uuid
+
+    from courtrate.session import state_path
+
+    path = state_path(df.sparkSession, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a DataFrame reused within one job (memory, spilling to disk).
+
+    Lost blocks are recomputed from lineage, so executor loss is survived.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
 

@@ -2,9 +2,10 @@
 
 Every query over a data folder starts from the same chain: current deliveries,
 staged lines, parsed rows, scored rows, career deltas.  ``Panel`` builds each
-step once per instance; the expensive ones (parsed and scored rows) are cut
-from their lineage with a reliable checkpoint, so later passes read them back
-instead of re-parsing raw text.
+step once per instance.  Parsed rows are written once as Parquet in the shared
+checkpoint folder, so the scoring passes read them back (only the columns
+they need) instead of re-parsing raw text; scored rows are persisted for
+the reports that read them more than once.
 """
 
 from __future__ import annotations
@@ -14,13 +15,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from courtrate.operators import careers, cleaning, deliveries, scoring
-from courtrate.plans.joins import materialize, spread_small_input
+from courtrate.plans.joins import keep, spread_small_input, write_intermediate
 from courtrate.schema import rated_columns
 from courtrate.sources.tables import read_landing
 
 
+def manifest_fingerprint(files: DataFrame) -> str:
+    """Identity of a landing snapshot: deliveries are immutable, so their manifest identifies it."""
+    from pyspark.sql import functions as F
+
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("delivery_id", "file_name", "delivered_at").cast("decimal(38,0)")).alias("h"),
+    ).collect()[0]
+    return f"{row['n']}:{row['h']}"
+
+
 class Panel:
-    """Intermediates of one landing folder, or of given landing tables (``landing=``)."""
+    """Intermediates of one landing folder, or of given landing tables (``landing=``).
+
+    ``Panel.of(spark, folder)`` returns the panel already built in this session
+    for the folder when its delivery manifest is unchanged, so a suite of
+    reports over one landing snapshot parses and scores it once.
+    """
+
+    _built: dict = {}
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, landing=None):
         self.spark = spark
@@ -28,6 +47,24 @@ class Panel:
         if landing is not None:
             self.__dict__["landing"] = landing
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "Panel":
+        fresh = cls(spark, data_dir)
+        fingerprint = manifest_fingerprint(fresh.landing.files)
+        key = (id(spark), data_dir)
+        known = cls._built.get(key)
+        if known is not None and known[0] == fingerprint:
+            return known[1]
+        if known is not None:
+            known[1].release()
+        cls._built[key] = (fingerprint, fresh)
+        return fresh
+
+    def release(self) -> None:
+        """Drop this panel's persisted rows."""
+        if "scored" in self.__dict__:
+            self.__dict__["scored"].unpersist()
+
     @cached_property
     def landing(self):
         return read_landing(self.spark, self.data_dir)
@@ -47,7 +84,8 @@ class Panel:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return materialize(cleaning.parse_lines(self.staged))
+        """Parsed rows, written once as Parquet; the scoring passes read only the columns they need."""
+        return write_intermediate(cleaning.parse_lines(self.staged), "parsed")
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -55,7 +93,7 @@ class Panel:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return materialize(scoring.score_seasons(self.parsed, self.categories))
+        return keep(scoring.score_seasons(self.parsed, self.categories))
 
     @cached_property
     def rated(self) -> DataFrame:

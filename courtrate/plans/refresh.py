@@ -26,6 +26,7 @@ from courtrate.plans.core import (
     write_trend_tables,
 )
 from courtrate.plans.joins import materialize, spread_small_input
+from courtrate.plans.panel import manifest_fingerprint
 from courtrate.schema import STAGED_COLUMNS
 from courtrate.session import source_tag, state_path
 from courtrate.sources.sinks import table_location, write_table
@@ -34,11 +35,7 @@ from courtrate.sources.tables import read_landing
 
 def input_fingerprint(files: DataFrame) -> str:
     """Fingerprint of the delivery manifest; deliveries are immutable, so it identifies the input."""
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("delivery_id", "file_name", "delivered_at").cast("decimal(38,0)")).alias("h"),
-    ).collect()[0]
-    return f"{row['n']}:{row['h']}"
+    return manifest_fingerprint(files)
 
 
 def tables_signature(spark: SparkSession, tables) -> str:
@@ -84,7 +81,7 @@ def clean_stage(spark: SparkSession, data_dir: str) -> None:
     """Clean job: current content of every file into the staged table, partitioned by league and year."""
     landing = read_landing(spark, data_dir, with_categories=False)
     current = deliveries.current_lines(landing.files, spread_small_input(landing.lines))
-    write_table(cleaning.stage_lines(current), STAGED_TABLE, partition_by=["league", "year"])
+    write_table(cleaning.stage_lines(current), STAGED_TABLE, partition_by=["league", "year"], spread_by="line_id")
 
 
 def rate_stage(spark: SparkSession, data_dir: str) -> None:
@@ -184,7 +181,7 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         applied, fresh = None, True
     if fresh:
         staged = cleaning.stage_lines(deliveries.current_lines(files, spread_small_input(lines)))
-        write_table(staged, MERGED_TABLE, partition_by=["league", "year"])
+        write_table(staged, MERGED_TABLE, partition_by=["league", "year"], spread_by="line_id")
     else:
         prior = applied.select("file_name", F.col("delivery_id").alias("previous_delivery_id"))
         moved = current.join(prior, "file_name", "left").filter(

@@ -28,7 +28,7 @@ _PARSED = with_ctes(BASE_CTES)
 
 def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten rated rows of every season by normalised total, ties kept."""
-    return ratings.season_leaders(Panel(spark, data_dir).rated)
+    return ratings.season_leaders(Panel.of(spark, data_dir).rated)
 
 
 SEASON_LEADERS_SQL = _RATED + """
@@ -40,7 +40,7 @@ SELECT league, year, CAST(rank AS INTEGER) AS rank, line_id, name, team, nTOT, z
 
 def category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five rows of every season in each category by normalised category score."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return ratings.category_leaders(panel.rated, panel.categories)
 
 
@@ -58,7 +58,7 @@ SELECT league, year, category, CAST(rank AS INTEGER) AS rank, line_id, name, val
 
 def career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per career: span, seasons, best season and average rating."""
-    return ratings.career_summary(Panel(spark, data_dir).rated)
+    return ratings.career_summary(Panel.of(spark, data_dir).rated)
 
 
 CAREER_SUMMARY_SQL = _RATED + """
@@ -72,7 +72,7 @@ GROUP BY league, name
 
 def breakout_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, the rows with the largest rise in normalised total since the previous career row."""
-    return ratings.breakout_seasons(Panel(spark, data_dir).deltas)
+    return ratings.breakout_seasons(Panel.of(spark, data_dir).deltas)
 
 
 BREAKOUT_SEASONS_SQL = _DELTAS + """
@@ -84,7 +84,7 @@ WHERE deltaN = m
 
 def career_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-row moving average of nTOT and running sum of zTOT along each career."""
-    return ratings.career_running_metrics(Panel(spark, data_dir).rated)
+    return ratings.career_running_metrics(Panel.of(spark, data_dir).rated)
 
 
 CAREER_RUNNING_METRICS_SQL = _RATED + """
@@ -100,7 +100,7 @@ WINDOW c AS (PARTITION BY league, name ORDER BY experience ASC NULLS FIRST, year
 
 def season_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile rank of each row's normalised total within its season."""
-    return ratings.season_percentile_rank(Panel(spark, data_dir).rated)
+    return ratings.season_percentile_rank(Panel.of(spark, data_dir).rated)
 
 
 SEASON_PERCENTILE_RANK_SQL = _RATED + """
@@ -114,7 +114,7 @@ WINDOW s AS (PARTITION BY league, year)
 
 def team_season_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season: players, summed and mean rating, best-rated player."""
-    return ratings.team_season_strength(Panel(spark, data_dir).rated)
+    return ratings.team_season_strength(Panel.of(spark, data_dir).rated)
 
 
 _TEAM_STRENGTH_SQL = """
@@ -129,7 +129,7 @@ TEAM_SEASON_STRENGTH_SQL = _RATED + _TEAM_STRENGTH_SQL
 
 def league_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how unevenly rating is spread across teams."""
-    return ratings.league_parity(ratings.team_season_strength(Panel(spark, data_dir).rated))
+    return ratings.league_parity(ratings.team_season_strength(Panel.of(spark, data_dir).rated))
 
 
 LEAGUE_PARITY_SQL = _RATED + ", strength AS (" + _TEAM_STRENGTH_SQL + """)
@@ -141,7 +141,7 @@ FROM strength WHERE mean_nTOT IS NOT NULL GROUP BY league, year
 
 def position_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and listed position, mean normalised score of each category and of the total."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return ratings.position_profiles(panel.rated, panel.categories)
 
 
@@ -156,7 +156,7 @@ FROM rated GROUP BY league, year, position
 
 def category_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, Pearson correlation of every pair of category z-scores."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return ratings.category_correlations(panel.rated, panel.categories)
 
 
@@ -181,7 +181,7 @@ CATEGORY_CORRELATIONS_SQL = _RATED + _corr_sql()
 
 def aging_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, quadratic aging curve of normalised rating and its peak age."""
-    return ratings.aging_curve_fit(Panel(spark, data_dir).rated)
+    return ratings.aging_curve_fit(Panel.of(spark, data_dir).rated)
 
 
 AGING_CURVE_FIT_SQL = _RATED + """
@@ -216,7 +216,7 @@ SELECT league, n, a, b, c, CASE WHEN c < 0 THEN -b / (2 * c) END AS peak_age FRO
 
 def debut_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average rating by experience for each debut cohort of each league."""
-    return ratings.debut_cohort_curves(Panel(spark, data_dir).rated)
+    return ratings.debut_cohort_curves(Panel.of(spark, data_dir).rated)
 
 
 DEBUT_COHORT_CURVES_SQL = _RATED + """
@@ -228,7 +228,7 @@ GROUP BY league, debut_year, experience
 
 def career_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each debut cohort, how many of its players still appear each later season."""
-    return rosters.career_retention(Panel(spark, data_dir).parsed)
+    return rosters.career_retention(Panel.of(spark, data_dir).parsed)
 
 
 CAREER_RETENTION_SQL = _PARSED + """
@@ -245,7 +245,7 @@ FROM ks LEFT JOIN act ON act.league = ks.league AND act.debut_year = ks.debut_ye
 
 def career_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of missed seasons inside a player's career."""
-    return rosters.career_gaps(Panel(spark, data_dir).parsed)
+    return rosters.career_gaps(Panel.of(spark, data_dir).parsed)
 
 
 CAREER_GAPS_SQL = _PARSED + """
@@ -258,7 +258,7 @@ WHERE year - from_year > 1
 
 def one_season_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose whole recorded career falls in one season."""
-    return rosters.one_season_players(Panel(spark, data_dir).parsed)
+    return rosters.one_season_players(Panel.of(spark, data_dir).parsed)
 
 
 ONE_SEASON_PLAYERS_SQL = _PARSED + """
@@ -269,7 +269,7 @@ HAVING min(year) = max(year)
 
 def cross_league_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that appear in two or more leagues in the same year."""
-    return rosters.cross_league_names(Panel(spark, data_dir).parsed)
+    return rosters.cross_league_names(Panel.of(spark, data_dir).parsed)
 
 
 CROSS_LEAGUE_NAMES_SQL = _PARSED + """
@@ -280,7 +280,7 @@ FROM parsed GROUP BY name, year HAVING count(DISTINCT league) >= 2
 
 def roster_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: players returning from, new since and departed after the previous year."""
-    return rosters.roster_turnover(Panel(spark, data_dir).parsed)
+    return rosters.roster_turnover(Panel.of(spark, data_dir).parsed)
 
 
 ROSTER_TURNOVER_SQL = _PARSED + """
@@ -301,7 +301,7 @@ WHERE EXISTS (SELECT 1 FROM seasons p WHERE p.league = s.league AND p.year = s.y
 
 def traded_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traded player-season: its combined TOT row checked against the per-team rows."""
-    return rosters.traded_player_seasons(Panel(spark, data_dir).parsed)
+    return rosters.traded_player_seasons(Panel.of(spark, data_dir).parsed)
 
 
 TRADED_PLAYER_SEASONS_SQL = _PARSED + """
@@ -319,7 +319,7 @@ FROM parsed GROUP BY league, year, name HAVING count(*) FILTER (WHERE team = 'TO
 
 def namesake_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names within a league whose ages imply more than one person."""
-    return rosters.namesake_candidates(Panel(spark, data_dir).parsed)
+    return rosters.namesake_candidates(Panel.of(spark, data_dir).parsed)
 
 
 NAMESAKE_CANDIDATES_SQL = _PARSED + """
@@ -331,7 +331,7 @@ FROM parsed WHERE age >= 1 GROUP BY league, name HAVING max(year - age) - min(ye
 
 def career_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split namesakes into persons by chaining rows whose birth years agree within one year."""
-    return rosters.career_identity_resolution(Panel(spark, data_dir).parsed)
+    return rosters.career_identity_resolution(Panel.of(spark, data_dir).parsed)
 
 
 CAREER_IDENTITY_RESOLUTION_SQL = _PARSED + """
@@ -349,7 +349,7 @@ FROM tagged
 
 def rating_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating counts and averages by season, by league and overall in one result."""
-    return ratings.rating_rollup(Panel(spark, data_dir).rated)
+    return ratings.rating_rollup(Panel.of(spark, data_dir).rated)
 
 
 RATING_ROLLUP_SQL = _RATED + """
@@ -361,7 +361,7 @@ FROM rated GROUP BY ROLLUP (league, year)
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, the distribution of normalised totals in bins of width one half."""
-    return ratings.rating_histogram(Panel(spark, data_dir).rated)
+    return ratings.rating_histogram(Panel.of(spark, data_dir).rated)
 
 
 RATING_HISTOGRAM_SQL = _RATED + """
@@ -372,7 +372,7 @@ FROM rated WHERE nTOT IS NOT NULL GROUP BY 1, 2
 
 def age_experience_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, rating counts and means for every age and experience pair, each margin and the total."""
-    return ratings.age_experience_grid(Panel(spark, data_dir).rated)
+    return ratings.age_experience_grid(Panel.of(spark, data_dir).rated)
 
 
 AGE_EXPERIENCE_GRID_SQL = _RATED + """
@@ -385,7 +385,7 @@ FROM rated GROUP BY GROUPING SETS ((league, age, experience), (league, age), (le
 
 def career_rating_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per player with the average normalised total at each experience 0 to 9."""
-    return ratings.career_rating_pivot(Panel(spark, data_dir).rated)
+    return ratings.career_rating_pivot(Panel.of(spark, data_dir).rated)
 
 
 CAREER_RATING_PIVOT_SQL = _RATED + "SELECT league, name, " + ", ".join(
@@ -395,7 +395,7 @@ CAREER_RATING_PIVOT_SQL = _RATED + "SELECT league, name, " + ", ".join(
 
 def outlier_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated rows with an extreme category score (|z| >= 4)."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return ratings.outlier_stat_lines(panel.rated, panel.categories)
 
 
@@ -413,7 +413,7 @@ FROM m WHERE mz >= 4
 
 def stat_line_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed rows whose numbers contradict each other, with the rules they fail."""
-    return rosters.stat_line_sanity_check(Panel(spark, data_dir).parsed)
+    return rosters.stat_line_sanity_check(Panel.of(spark, data_dir).parsed)
 
 
 STAT_LINE_SANITY_CHECK_SQL = _PARSED + """
@@ -432,7 +432,7 @@ SELECT * FROM r WHERE len(failed) > 0
 
 def era_category_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and category: rows, non-zero inputs, and whether the category can be scored."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return ratings.era_category_availability(panel.scored, panel.categories)
 
 
@@ -447,7 +447,7 @@ FROM rated GROUP BY league, year"""
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One overview row per season: files, lines, accepted and rejected rows, players, teams, mean rating."""
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return quality.season_summary(panel.current, panel.staged, panel.rated)
 
 
@@ -466,7 +466,7 @@ FROM f LEFT JOIN s ON s.league = f.league AND s.year = f.year LEFT JOIN p ON p.l
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines repeated verbatim inside the current content of a season file."""
-    return quality.duplicate_lines(Panel(spark, data_dir).current)
+    return quality.duplicate_lines(Panel.of(spark, data_dir).current)
 
 
 DUPLICATE_LINES_SQL = _PARSED + """
@@ -478,7 +478,7 @@ GROUP BY file_name, line HAVING count(*) > 1
 
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every re-delivered file, the lines each delivery added or removed relative to the one before."""
-    landing = Panel(spark, data_dir).landing
+    landing = Panel.of(spark, data_dir).landing
     return deliveries.delivery_changes(landing.files, landing.lines)
 
 
@@ -503,7 +503,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivery against its manifest row and flag incomplete, headerless or malformed ones."""
     from courtrate.sources.sinks import write_table
 
-    landing = Panel(spark, data_dir).landing
+    landing = Panel.of(spark, data_dir).landing
     write_table(quality.validate_deliveries(landing.files, landing.lines), "delivery_validation")
     return spark.table("delivery_validation")
 
@@ -535,7 +535,7 @@ LEFT JOIN (SELECT delivery_id, count(*) AS data_lines, count(*) FILTER (WHERE ba
 
 def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per league, the seasons missing between its first and last delivered season."""
-    return deliveries.season_coverage(Panel(spark, data_dir).landing.files)
+    return deliveries.season_coverage(Panel.of(spark, data_dir).landing.files)
 
 
 SEASON_COVERAGE_SQL = """
@@ -549,7 +549,7 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.league = e.league AND s.year = e.year)
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current file: counts of kinds of lines and of the repairs cleaning made."""
-    return quality.file_quality_report(Panel(spark, data_dir).current)
+    return quality.file_quality_report(Panel.of(spark, data_dir).current)
 
 
 FILE_QUALITY_REPORT_SQL = with_ctes(
@@ -586,19 +586,19 @@ GROUP BY k.file_name, k.league, k.year
 
 def player_name_search(spark: SparkSession, data_dir: str, q: str = "  ann   ALPHA ") -> DataFrame:
     """Careers whose name matches ``q`` regardless of case, accents and spacing."""
-    return names.player_name_search(Panel(spark, data_dir).parsed, q)
+    return names.player_name_search(Panel.of(spark, data_dir).parsed, q)
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names of one league written differently that are the same after normalisation."""
-    return names.name_variants(Panel(spark, data_dir).parsed)
+    return names.name_variants(Panel.of(spark, data_dir).parsed)
 
 
 def similar_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each rated season, the five most similar seasons of other players in its league."""
     from courtrate.operators.neighbors import similar_player_seasons as nearest
 
-    panel = Panel(spark, data_dir)
+    panel = Panel.of(spark, data_dir)
     return nearest(panel.rated, categories=panel.categories)
 
 

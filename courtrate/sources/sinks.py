@@ -17,12 +17,26 @@ def table_location(spark: SparkSession, name: str) -> str:
     return output_path(spark, name.replace(".", "/"))
 
 
-def write_table(df: DataFrame, name: str, partition_by=None, fmt: str = "parquet") -> None:
+def cluster_for_partitions(df: DataFrame, partition_by, spread_by=None) -> DataFrame:
+    """Range-partition rows on the output partition columns before a partitioned write.
+
+    Without this every task writes a file into every partition folder it
+    touches (tasks x partitions small files).  Ranging on the partition
+    columns gives each small partition one file, while ``spread_by`` (a
+    unique column) lets a very large partition span several tasks.
+    """
+    cols = list(partition_by) + ([spread_by] if spread_by else [])
+    return df.repartitionByRange(*cols)
+
+
+def write_table(df: DataFrame, name: str, partition_by=None, fmt: str = "parquet", spread_by=None) -> None:
     """Create or replace a catalog table stored at its fixed warehouse location.
 
     The explicit location makes the replace work the same whether or not the
     session's catalog still knows the table from an earlier session.
     """
+    if partition_by:
+        df = cluster_for_partitions(df, partition_by, spread_by)
     w = df.write.mode("overwrite").format(fmt).option("path", table_location(df.sparkSession, name))
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -83,7 +97,8 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by) -> None:
     spark = df.sparkSession
     location = table_location(spark, name)
     (
-        df.write.mode("overwrite")
+        cluster_for_partitions(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(location)
