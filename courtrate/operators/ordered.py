@@ -121,3 +121,60 @@ def previous_values(df: DataFrame, keys, order, values, hot_rows: int = HOT_KEY_
     return window_previous(normal, keys, order, values).unionByName(
         segmented_previous(big, keys, order, values, segments)
     )
+
+
+def window_rank(df: DataFrame, keys, value: str) -> DataFrame:
+    """Adds ``_smaller`` (rows of the key with a strictly smaller value) and ``_n`` (rows of the key)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
+    return df.withColumn("_smaller", (F.rank().over(w) - 1).cast("long")).withColumn(
+        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    )
+
+
+def segmented_rank(df: DataFrame, keys, value: str, segments: int) -> DataFrame:
+    """Same result as ``window_rank`` with each key spread over range partitions.
+
+    Equal (key, value) pairs always share a partition, so ties never straddle
+    a boundary; counts of earlier partitions are added from a table with one
+    row per (partition, key).
+    """
+    keys = list(keys)
+    ordered = df.repartitionByRange(segments, *[F.col(k) for k in keys], F.col(value).asc()).sortWithinPartitions(
+        *[F.col(k) for k in keys], F.col(value).asc()
+    )
+    schema = T.StructType(
+        list(df.schema.fields) + [T.StructField("_seg", T.IntegerType()), T.StructField("_local", T.LongType())]
+    )
+
+    def smaller_in_partition(batches):
+        seg = TaskContext.get().partitionId()
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        position = pdf.groupby(keys, sort=False, dropna=False).cumcount()
+        pdf["_local"] = position.groupby([pdf[k] for k in keys] + [pdf[value]], sort=False, dropna=False).transform("min")
+        pdf["_seg"] = seg
+        yield pdf[[f.name for f in schema.fields]]
+
+    local = materialize(ordered.mapInPandas(smaller_in_partition, schema))
+    counts = local.groupBy("_seg", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy("_seg")
+    offsets = counts.select(
+        "_seg", *keys,
+        F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    out = local.join(F.broadcast(offsets), ["_seg", *keys])
+    return out.withColumn("_smaller", F.col("_before") + F.col("_local")).drop("_seg", "_local", "_before")
+
+
+def rank_in_groups(df: DataFrame, keys, value: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``_smaller`` and ``_n`` per row, splitting keys too large for one task."""
+    hot, hot_total = hot_keys(df, keys, hot_rows)
+    if hot_total == 0:
+        return window_rank(df, keys, value)
+    normal = df.join(F.broadcast(hot), list(keys), "left_anti")
+    big = df.join(F.broadcast(hot), list(keys), "left_semi")
+    segments = max(2, hot_total // SEGMENT_ROWS + 1)
+    return window_rank(normal, keys, value).unionByName(segmented_rank(big, keys, value, segments))

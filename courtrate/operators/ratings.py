@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtrate.operators.ordered import HOT_KEY_ROWS, rank_in_groups
 from courtrate.plans.joins import join_small
 from courtrate.schema import BASKETBALL_CATEGORIES, SEASON_KEYS
 
@@ -40,12 +41,15 @@ def category_leaders(rated: DataFrame, categories=BASKETBALL_CATEGORIES, k: int
     return top.select("league", "year", "category", F.col("rank").cast("int"), "line_id", "name", "value")
 
 
-def season_percentile_rank(rated: DataFrame) -> DataFrame:
-    """``(r - 1) / (n - 1)`` with r = 1 + rows of the season with a smaller nTOT; 0 when n = 1."""
-    w = Window.partitionBy(*SEASON).orderBy(F.col("nTOT").asc())
-    return rated.filter(F.col("nTOT").isNotNull()).select(
-        "line_id", "league", "year", "nTOT", F.percent_rank().over(w).alias("pct_rank")
-    )
+def season_percentile_rank(rated: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(r - 1) / (n - 1)`` with r = 1 + rows of the season with a smaller nTOT; 0 when n = 1.
+
+    Seasons too large for one task are ranked over several (see ``ordered``).
+    """
+    rows = rated.filter(F.col("nTOT").isNotNull()).select("line_id", "league", "year", "nTOT")
+    ranked = rank_in_groups(rows, SEASON, "nTOT", hot_rows)
+    pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_smaller") / (F.col("_n") - 1))
+    return ranked.select("line_id", "league", "year", "nTOT", pct.alias("pct_rank"))
 
 
 def career_summary(rated: DataFrame) -> DataFrame:

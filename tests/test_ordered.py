@@ -40,3 +40,26 @@ def test_one_giant_key_against_pandas(spark):
         assert frames.close(r["_prev_v"], None if pd.isna(prev) else float(prev))
     auto = previous_values(df, ["key"], ["t", "id"], ["v"], hot_rows=1000).collect()
     assert {r["id"]: r["_prev_v"] for r in auto} == {r["id"]: r["_prev_v"] for r in got}
+
+
+def test_split_season_ranks_match_the_window(spark):
+    from courtrate.operators import ratings
+
+    rated = Panel.of(spark, frames.data_dir("odd")).rated
+    plain = {r["line_id"]: tuple(r) for r in ratings.season_percentile_rank(rated).collect()}
+    split = {r["line_id"]: tuple(r) for r in ratings.season_percentile_rank(rated, hot_rows=1).collect()}
+    assert plain.keys() == split.keys()
+    assert all(frames.close(plain[k], split[k]) for k in plain)
+
+
+def test_ranks_with_ties_in_one_giant_group(spark):
+    from courtrate.operators.ordered import segmented_rank
+
+    # Invented values with many ties inside one large group.
+    rows = [("big" if i % 5 else "small", i, float(i % 37)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    got = {r["id"]: (r["_smaller"], r["_n"]) for r in segmented_rank(df, ["g"], "v", segments=7).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "id", "v"])
+    pdf["smaller"] = pdf.groupby("g")["v"].rank(method="min").astype(int) - 1
+    pdf["n"] = pdf.groupby("g")["v"].transform("size")
+    assert got == {r.id: (r.smaller, r.n) for r in pdf.itertuples()}
