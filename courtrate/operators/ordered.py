@@ -178,3 +178,109 @@ def rank_in_groups(df: DataFrame, keys, value: str, hot_rows: int = HOT_KEY_ROWS
     big = df.join(F.broadcast(hot), list(keys), "left_semi")
     segments = max(2, hot_total // SEGMENT_ROWS + 1)
     return window_rank(normal, keys, value).unionByName(segmented_rank(big, keys, value, segments))
+
+
+def window_running(df: DataFrame, keys, order, sum_col: str, avg_col: str, span: int = 3) -> DataFrame:
+    """Adds ``_row`` (1-based), ``_running`` (sum of non-NULL ``sum_col`` so far) and
+    ``_rolling`` (mean of non-NULL ``avg_col`` over the last ``span`` rows) per key."""
+    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
+    return (
+        df.withColumn("_row", F.row_number().over(w).cast("int"))
+        .withColumn("_rolling", F.avg(avg_col).over(w.rowsBetween(-(span - 1), 0)))
+        .withColumn("_running", F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+
+
+def segmented_running(df: DataFrame, keys, order, sum_col: str, avg_col: str, segments: int, span: int = 3) -> DataFrame:
+    """Same result as ``window_running`` with each key spread over range partitions.
+
+    Each partition computes local positions, running sums and the previous
+    ``span - 1`` values of ``avg_col``; a table of one row per (partition, key)
+    carries row counts, sums and the last values forward to later partitions.
+    """
+    keys = list(keys)
+    back = span - 1
+    ordered = df.repartitionByRange(segments, *[F.col(k) for k in keys], *_order_cols(order)).sortWithinPartitions(
+        *[F.col(k) for k in keys], *_order_cols(order)
+    )
+    value_type = {f.name: f.dataType for f in df.schema.fields}
+    schema = T.StructType(
+        list(df.schema.fields)
+        + [
+            T.StructField("_seg", T.IntegerType()),
+            T.StructField("_pos", T.LongType()),
+            T.StructField("_lsum", T.DoubleType()),
+            T.StructField("_lcnt", T.LongType()),
+            T.StructField("_tail", T.BooleanType()),
+        ]
+        + [T.StructField(f"_b{i}", value_type[avg_col]) for i in range(1, back + 1)]
+    )
+
+    def running_in_partition(batches):
+        seg = TaskContext.get().partitionId()
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        groups = pdf.groupby(keys, sort=False, dropna=False)
+        pdf["_pos"] = groups.cumcount()
+        size = groups[keys[0]].transform("size")
+        present = pdf[sum_col].notna()
+        pdf["_lsum"] = pdf[sum_col].fillna(0.0).groupby([pdf[k] for k in keys], sort=False, dropna=False).cumsum()
+        pdf["_lcnt"] = present.astype("int64").groupby([pdf[k] for k in keys], sort=False, dropna=False).cumsum()
+        for i in range(1, back + 1):
+            pdf[f"_b{i}"] = pdf.groupby(keys, sort=False, dropna=False)[avg_col].shift(i)
+        pdf["_tail"] = pdf["_pos"] >= size - back
+        pdf["_seg"] = seg
+        yield pdf[[f.name for f in schema.fields]]
+
+    local = materialize(ordered.mapInPandas(running_in_partition, schema))
+    per_seg = local.groupBy("_seg", *keys).agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.sum(F.when(F.col(sum_col).isNotNull(), F.col(sum_col))).alias("_s"),
+        F.count(sum_col).alias("_k"),
+        F.array_sort(F.collect_list(F.when(F.col("_tail"), F.struct(F.col("_pos"), F.col(avg_col).alias("v"))))).alias("_t"),
+    )
+    w = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_seg.select(
+        "_seg", *keys,
+        F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_s").over(w), F.lit(0.0)).alias("_sum_before"),
+        F.coalesce(F.sum("_k").over(w), F.lit(0)).alias("_cnt_before"),
+        F.flatten(F.collect_list(F.transform("_t", lambda x: x["v"])).over(w)).alias("_vals_before"),
+    )
+    out = local.join(F.broadcast(carried), ["_seg", *keys])
+    n_before = F.size("_vals_before")
+    # Values of the ``back`` rows before this one, nearest first, from this partition or earlier ones.
+    window_vals = [F.col(avg_col)]
+    for i in range(1, back + 1):
+        index = (n_before - (F.lit(i) - F.col("_pos")) + 1).cast("int")
+        from_before = F.when(n_before >= F.lit(i) - F.col("_pos"), F.element_at("_vals_before", index))
+        window_vals.append(F.when(F.col("_pos") >= i, F.col(f"_b{i}")).otherwise(
+            F.when(F.col("_rows_before") + F.col("_pos") >= i, from_before)
+        ))
+    present = [F.when(v.isNotNull(), 1).otherwise(0) for v in window_vals]
+    total = sum(F.coalesce(v, F.lit(0.0)) for v in window_vals)
+    count = sum(present)
+    total_cnt = F.col("_cnt_before") + F.col("_lcnt")
+    return (
+        out.withColumn("_row", (F.col("_rows_before") + F.col("_pos") + 1).cast("int"))
+        .withColumn("_rolling", F.when(count > 0, total / count))
+        .withColumn("_running", F.when(total_cnt > 0, F.col("_sum_before") + F.col("_lsum")))
+        .drop("_seg", "_pos", "_lsum", "_lcnt", "_tail", *[f"_b{i}" for i in range(1, back + 1)],
+              "_rows_before", "_sum_before", "_cnt_before", "_vals_before")
+    )
+
+
+def running_in_order(df: DataFrame, keys, order, sum_col: str, avg_col: str, span: int = 3,
+                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``_row``, ``_running`` and ``_rolling`` per row, splitting keys too large for one task."""
+    hot, hot_total = hot_keys(df, keys, hot_rows)
+    if hot_total == 0:
+        return window_running(df, keys, order, sum_col, avg_col, span)
+    normal = df.join(F.broadcast(hot), list(keys), "left_anti")
+    big = df.join(F.broadcast(hot), list(keys), "left_semi")
+    segments = max(2, hot_total // SEGMENT_ROWS + 1)
+    return window_running(normal, keys, order, sum_col, avg_col, span).unionByName(
+        segmented_running(big, keys, order, sum_col, avg_col, segments, span)
+    )

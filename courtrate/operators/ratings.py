@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtrate.operators.ordered import HOT_KEY_ROWS, rank_in_groups
+from courtrate.operators.ordered import HOT_KEY_ROWS, rank_in_groups, running_in_order
 from courtrate.plans.joins import join_small
 from courtrate.schema import BASKETBALL_CATEGORIES, SEASON_KEYS
 
@@ -265,14 +265,16 @@ def era_category_availability(scored: DataFrame, categories=BASKETBALL_CATEGORIE
     )
 
 
-def career_running_metrics(rated: DataFrame) -> DataFrame:
-    from courtrate.operators.careers import career_window
+def career_running_metrics(rated: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per career row: its position, a 3-row moving average of nTOT and a running sum of zTOT.
 
-    w = career_window()
-    return rated.select(
+    Careers too large for one task are split over several (see ``ordered``).
+    """
+    from courtrate.operators.careers import CAREER_ORDER
+
+    cols = ["line_id", "league", "name", "year", "experience", "team", "zTOT", "nTOT"]
+    out = running_in_order(rated.select(*cols), ["league", "name"], CAREER_ORDER, "zTOT", "nTOT", 3, hot_rows)
+    return out.select(
         "line_id", "league", "name", "year",
-        F.row_number().over(w).cast("int").alias("career_row"),
-        F.avg("nTOT").over(w.rowsBetween(-2, 0)).alias("rolling_nTOT_3"),
-        F.sum("zTOT").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_zTOT"),
+        F.col("_row").alias("career_row"), F.col("_rolling").alias("rolling_nTOT_3"), F.col("_running").alias("running_zTOT"),
     )
-

@@ -63,3 +63,34 @@ def test_ranks_with_ties_in_one_giant_group(spark):
     pdf["smaller"] = pdf.groupby("g")["v"].rank(method="min").astype(int) - 1
     pdf["n"] = pdf.groupby("g")["v"].transform("size")
     assert got == {r.id: (r.smaller, r.n) for r in pdf.itertuples()}
+
+
+def test_split_running_metrics_match_the_window(spark):
+    from courtrate.operators import ratings
+
+    rated = Panel.of(spark, frames.data_dir("odd")).rated
+    plain = {r["line_id"]: tuple(r) for r in ratings.career_running_metrics(rated).collect()}
+    split = {r["line_id"]: tuple(r) for r in ratings.career_running_metrics(rated, hot_rows=1).collect()}
+    assert plain.keys() == split.keys()
+    bad = [k for k in plain if not frames.close(plain[k], split[k], rel=1e-9)]
+    assert not bad, [(plain[k], split[k]) for k in bad[:3]]
+
+
+def test_running_values_over_one_giant_key(spark):
+    from courtrate.operators.ordered import segmented_running
+
+    # Invented rows: one key holds most rows; some values are NULL.
+    rows = [("hot" if i % 9 else "cold", i, None if i % 13 == 0 else float(i % 11), None if i % 7 == 0 else float(i % 5))
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "k string, id long, s double, a double")
+    got = {r["id"]: (r["_row"], r["_running"], r["_rolling"]) for r in segmented_running(df, ["k"], ["id"], "s", "a", 11).collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "id", "s", "a"]).sort_values(["k", "id"])
+    g = pdf.groupby("k")
+    pdf["row"] = g.cumcount() + 1
+    pdf["run"] = g["s"].transform(lambda x: x.expanding().sum())
+    pdf["roll"] = g["a"].transform(lambda x: x.rolling(3, min_periods=1).mean())
+    for r in pdf.itertuples():
+        row, run, roll = got[r.id]
+        assert row == r.row
+        assert frames.close(run, None if pd.isna(r.run) else float(r.run), rel=1e-9)
+        assert frames.close(roll, None if pd.isna(r.roll) else float(r.roll), rel=1e-9)
