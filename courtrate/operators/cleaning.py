@@ -58,10 +58,6 @@ def stage_lines(current: DataFrame) -> DataFrame:
     )
 
 
-def _with_fields(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("_f", split_fields(F.col("line")))
-
-
 def _valid(name: str, trimmed: Column) -> Column:
     return valid_int(trimmed) if name in _INT_NAMES else valid_decimal(trimmed)
 

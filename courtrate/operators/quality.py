@@ -14,7 +14,6 @@ from courtrate.functions.text import (
     strip_marker,
 )
 from courtrate.operators import cleaning, deliveries
-from courtrate.plans.joins import join_small
 
 
 def duplicate_lines(current: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ from courtrate.functions.stats import (
 from courtrate.plans.joins import join_small
 from courtrate.schema import (
     BASKETBALL_CATEGORIES,
-    PARSED_COLUMNS,
     PLAYER_KEYS,
     SEASON_KEYS,
     n_columns,

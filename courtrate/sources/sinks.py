@@ -48,11 +48,6 @@ def read_table(spark: SparkSession, name: str, columns=None) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
-def write_partitioned_text(df: DataFrame, path: str, partition_by, text_col: str = "line") -> None:
-    """Write one text line per row, unquoted, one folder per partition value."""
-    df.select(*partition_by, text_col).write.mode("overwrite").partitionBy(*partition_by).text(path)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV; NULL as an empty field, fields with a comma, quote or line break quoted.
 

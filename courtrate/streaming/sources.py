@@ -43,7 +43,3 @@ def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.schema(SEASON_LINES_SCHEMA).option("pathGlobFilter", "season_lines*.parquet").parquet(landing_dir)
-
-
-def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return spark.read.schema(SEASON_FILES_SCHEMA).option("pathGlobFilter", "season_files*.parquet").parquet(landing_dir)
