@@ -84,7 +84,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKET
     documents, and add-one smoothing covers buckets that trusted documents lack.
     Without trusted documents all ratios are 0.
     """
-    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # Labels grow with the corpus, so this is a shuffle join at every size.
+    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)).hint("merge")
     marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     grams = marked.select("trusted", F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("target")).collect()
