@@ -6,11 +6,13 @@ per document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtrate.llm import contamination, quality_rules, sharding
-from courtrate.llm.tables import read_table, stored
+from courtrate.llm import contamination, licenses, mixing, near_duplicates, quality_rules, sharding, token_files
+from courtrate.llm.tables import read_table, scratch_path, stored
 
 SHARDS = 24
 
@@ -70,3 +72,56 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 3-word shingles are at least 85 % alike."""
+    found = near_duplicates.find_near_duplicates(read_table(spark, folder, "documents"), shingle=3, percent=85)
+    return found.withColumn("n_shingles", F.col("n_shingles").cast("bigint"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of documents that mixes all sources, one row per document and pass.
+
+    Small sources are read up to twice, and every document at least once.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    plan = mixing.plan_mix(docs)
+    return mixing.draw_documents(docs, plan).select(
+        "doc_id", "source", mixing.count_tokens(F.col("text")).alias("n_tokens"), "mix_pass", "mix_order", "mix_block"
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document, and their labels.
+
+    ``score`` is 1 where a phrase stands in the text, else the best containment
+    of a notice in one of its lines.
+    """
+    found = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    labels = F.array_union("phrase_labels", F.transform("notices", lambda n: n.label))
+    best = F.coalesce(F.array_max(F.transform("notices", lambda n: n.containment)), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("bigint").alias("n_words"),
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places").cast("bigint").alias("first_word"),
+        F.array_max("places").cast("bigint").alias("last_word"),
+        F.array_join(F.array_sort("phrase_labels"), ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def token_file_index(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokenise all documents into files and report each one's place and checksum in them.
+
+    ``tokenizer`` is the path of a tokenizer file, by default byte_bpe_50k.json in
+    the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    path = scratch_path(spark, "tokens")
+    token_files.write_tokens(read_table(spark, folder, "documents"), path, vocabulary)
+    found = token_files.ids_checksum(token_files.read_tokens(spark, path))
+    return found.withColumn("n_tokens", F.col("n_tokens").cast("bigint"))
