@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from tokenizers import Tokenizer
 END = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-# Distinct pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+# Distinct pieces whose ids a worker remembers before it starts anew.
+REMEMBERED = 500_000
 
 
 class PieceEncoder:
@@ -66,8 +67,10 @@ class PieceEncoder:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: offsets[-1]]
         # Bytes that begin a visible character in any case: printable ASCII and two-byte letters.
         follows = ((data[1:] > 0x20) & (data[1:] < 0x7F)) | ((data[1:] >= 0xC3) & (data[1:] < 0xE0))
-        spaces = np.flatnonzero((data[:-1] == 0x20) & follows)
-        cuts = np.union1d(spaces[spaces >= offsets[0]], offsets)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[offsets[0] : len(data) - 1] = ((data[:-1] == 0x20) & follows)[offsets[0] :]
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
@@ -81,6 +84,12 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(pa.array((bounds + np.arange(len(bounds))).astype(np.int32)), pa.array(ids))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, which keeps what it has learned."""
+    return PieceEncoder(tokenizer)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, delta: bool = False) -> None:
     """Write ``doc_id, part, n_tokens, ids`` in ascending ``doc_id`` order.
 
@@ -92,10 +101,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, delta: bool = False
     schema = T.StructType().add("doc_id", kind).add("part", T.IntegerType()).add("n_tokens", T.IntegerType())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
+            for first in range(0, whole.num_rows, 1000):
+                batch = whole.slice(first, 1000)
                 ids = encoder.encode(batch.column("text"))
                 sizes = np.diff(ids.offsets.to_numpy())
                 yield pa.RecordBatch.from_arrays(
