@@ -98,6 +98,10 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))
 
 
+def _matrix(table: pa.Table, column: str) -> np.ndarray:
+    return table.column(column).combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+
 def add_signatures(sets: DataFrame) -> DataFrame:
     """Replace the column ``shingles``, never empty, by ``bands`` and ``sketch``."""
 
@@ -145,15 +149,18 @@ def spanning_pairs(sketches: np.ndarray, limit: int) -> list[tuple[int, int]]:
     return pairs
 
 
-def crossing_pairs(sketches: np.ndarray, groups: np.ndarray, limit: int) -> list[tuple[int, int]]:
-    """All pairs of different groups whose sketches are close enough."""
+def crossing_pairs(
+    sketches: np.ndarray, groups: np.ndarray, bands: np.ndarray, bucket: int, limit: int
+) -> list[tuple[int, int]]:
+    """All close pairs of different groups that agree in no earlier band than the bucket's."""
     pairs = []
     if (groups == groups[0]).all():
         return pairs
     for i in range(len(sketches) - 1):
         rest = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
-        distance = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1)
-        pairs += [(i, int(j)) for j in rest[distance <= limit]]
+        rest = rest[np.bitwise_count(sketches[rest] ^ sketches[i]).sum(axis=1) <= limit]
+        earliest = (bands[rest] == bands[i]).argmax(axis=1)
+        pairs += [(i, int(j)) for j in rest[bands[i][earliest] == bucket]]
     return pairs
 
 
@@ -170,20 +177,25 @@ def candidate_pairs(members: DataFrame, similarity: float) -> DataFrame:
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     step = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    columns = ["step", "id", "sketch"] + ["component"] * crossing
+    columns = ["step", "id", "sketch"] + ["component", "bands", "bucket"] * crossing
     dealt = dealt.withColumn("step", step).select(columns).repartition("step").sortWithinPartitions("step", "id")
     limit = largest_distance(similarity)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_steps(batches):
             steps = table.column("step").to_numpy()
-            sketches = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(steps), -1)
-            groups = table.column("component").to_numpy() if crossing else None
+            sketches = _matrix(table, "sketch").view(np.uint64)
+            if crossing:
+                groups, bands = table.column("component").to_numpy(), _matrix(table, "bands")
+                buckets = table.column("bucket").to_numpy()
             edges = np.flatnonzero(np.diff(steps)) + 1
             a, b = [], []
             for low, high in zip([0, *edges], [*edges, len(steps)]):
-                part = sketches[low:high]
-                pairs = crossing_pairs(part, groups[low:high], limit) if crossing else spanning_pairs(part, limit)
+                part = slice(low, high)
+                if crossing:
+                    pairs = crossing_pairs(sketches[part], groups[part], bands[part], buckets[low], limit)
+                else:
+                    pairs = spanning_pairs(sketches[part], limit)
                 a += [low + i for i, _ in pairs]
                 b += [low + j for _, j in pairs]
             ids = table.column("id").combine_chunks()
@@ -252,7 +264,7 @@ def find_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int =
 
     banded = folded.select("id", F.explode("bands").alias("bucket"))
     shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1"), "shared-buckets")
-    members = stored(banded.join(shared, "bucket").join(folded.select("id", "sketch"), "id"), "bucket-members")
+    members = stored(banded.join(shared, "bucket").join(folded.select("id", "sketch", "bands"), "id"), "bucket-members")
 
     ids = stored(members.select("id").distinct(), "candidate-ids")
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(ids, "id", "left_semi")
