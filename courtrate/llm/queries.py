@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtrate.llm import contamination, licenses, mixing, near_duplicates, quality_rules, sharding, token_files
+from courtrate.llm import (
+    contamination,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    ranking,
+    repeats,
+    sharding,
+    token_files,
+)
 from courtrate.llm.tables import read_table, scratch_path, stored
 
 SHARDS = 24
@@ -92,6 +103,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_fold(folds: int) -> Column:
+    """The fold of a document for held-out judgement, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = document_fold(4) == 2
+    model = language.learn_languages(docs.filter(~held_out))
+    return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; labels of a fifth of the documents are held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = document_fold(5) == 0
+    learned = ranking.learn_ranking(docs, read_table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), learned.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ranking.CUT_SCORE).cast("int"))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document, and their labels.
 
@@ -125,3 +158,16 @@ def token_file_index(spark: SparkSession, folder: str, tokenizer: str | None = N
     token_files.write_tokens(read_table(spark, folder, "documents"), path, vocabulary)
     found = token_files.ids_checksum(token_files.read_tokens(spark, path))
     return found.withColumn("n_tokens", F.col("n_tokens").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document after 50-byte strings of earlier documents are cut out."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("bigint").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
