@@ -8,9 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Differences below this are rounding errors: recorded numbers have three decimals at most.
+ROUNDING = 1e-12
+
+
+def deviation(x: Column, mean: Column) -> Column:
+    """``x - mean``, exactly 0 where they differ by rounding only, as in a constant column."""
+    return F.when(F.abs(x - mean) <= ROUNDING, 0.0).otherwise(x - mean)
+
+
 def standardize(x: Column, mean: Column, sd: Column) -> Column:
-    """``(x - mean) / sd``; NULL when ``sd`` is 0 or NULL."""
-    return F.try_divide(x - mean, sd)
+    """``(x - mean) / sd``; NULL when ``sd`` is 0, but for rounding, or NULL."""
+    return F.try_divide(x - mean, F.when(sd > ROUNDING, sd))
 
 
 def signed(x: Column, sign: int) -> Column:

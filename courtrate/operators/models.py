@@ -87,11 +87,13 @@ def season_pairs(rated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_in_year"),
         F.sum("nTOT").alias("sum_n"),
         F.count("nTOT").alias("cnt_n"),
-        F.max_by(F.struct("line_id", "nTOT", "zTOT", "age", "experience"), "line_id").alias("only"),
+        F.min("age").alias("youngest"),
+        F.max_by(F.struct("line_id", "nTOT", "zTOT", "age"), "line_id").alias("only"),
     )
     w = Window.partitionBy("league", "name").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     hist = per_year.select(
         "league", "name", "year", "rows_in_year", "only",
+        (F.col("only.age") - F.min("youngest").over(w)).alias("experience"),
         (F.sum("sum_n").over(w) / F.sum("cnt_n").over(w)).alias("career_mean_n"),
         F.count(F.lit(1)).over(w).alias("seasons_so_far"),
         F.sum("rows_in_year").over(w).alias("rows_so_far"),
@@ -107,7 +109,7 @@ def season_pairs(rated: DataFrame) -> DataFrame:
         F.col("only.nTOT").alias("previous"),
         F.col("only.zTOT").alias("previous_z"),
         F.col("only.age").cast("double").alias("age"),
-        F.col("only.experience").cast("double").alias("experience"),
+        F.col("experience").cast("double").alias("experience"),
         "career_mean_n",
         F.col("seasons_so_far").cast("double").alias("seasons_so_far"),
         F.col("rows_so_far").cast("double").alias("rows_so_far"),

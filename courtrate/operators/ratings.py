@@ -150,12 +150,13 @@ def category_correlations(rated: DataFrame, categories=BASKETBALL_CATEGORIES) ->
 def aging_curve_fit(rated: DataFrame) -> DataFrame:
     """Least-squares quadratic ``nTOT ~ a + b*age + c*age^2`` per league.
 
-    One grouped pass collects exact integer power sums of age and the
-    rating moments; the 3x3 normal equations are then solved in closed form
-    (Cramer's rule) per league.
+    One grouped pass collects power sums of the age, counted from a typical one
+    to keep them small, and the rating moments. The 3x3 normal equations are then
+    solved in closed form (Cramer's rule) per league.
     """
+    typical = 27.0
     rows = rated.filter(F.col("nTOT").isNotNull() & (F.col("age") >= 1))
-    x = F.col("age").cast("long")
+    x = F.col("age").cast("double") - typical
     y = F.col("nTOT")
     s = rows.groupBy("league").agg(
         F.count(F.lit(1)).alias("n"),
@@ -179,6 +180,11 @@ def aging_curve_fit(rated: DataFrame) -> DataFrame:
         F.when(ok, F.try_divide(da, d)).alias("a"),
         F.when(ok, F.try_divide(db, d)).alias("b"),
         F.when(ok, F.try_divide(dc, d)).alias("c"),
+    ).select(
+        "league", "n",
+        (F.col("a") - F.col("b") * typical + F.col("c") * typical**2).alias("a"),
+        (F.col("b") - F.col("c") * 2 * typical).alias("b"),
+        "c",
     )
     return out.withColumn(
         "peak_age", F.when(F.col("c") < 0, F.try_divide(-F.col("b"), F.col("c") * 2))

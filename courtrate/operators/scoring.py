@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtrate.functions.stats import (
+    deviation,
     defined_count,
     defined_sum,
     maxabs_bound,
@@ -54,7 +55,7 @@ def first_scores(parsed: DataFrame, moments: DataFrame, categories=BASKETBALL_CA
     for c in categories:
         mean = F.col(f"{c.alias}_avg")
         if c.weight is not None:
-            impact = (F.col(c.stat) - mean) * F.col(c.weight)
+            impact = deviation(F.col(c.stat), mean) * F.col(c.weight)
             cols.append(signed(impact, c.sign).alias(c.impact))
         else:
             z = standardize(F.col(c.stat), mean, F.col(f"{c.alias}_stddev"))
