@@ -10,25 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtrate.operators.ordered import HOT_KEY_ROWS, previous_values
+from courtrate.operators.ordered import previous_values
 from courtrate.schema import PLAYER_KEYS, TREND_MEASURES
 
-CAREER_ORDER = ("experience", "year", "team", "zTOT", "nTOT", "line_id")
+# A career goes by experience and year; the other columns order the rows of one year.
+CAREER_SEASON = ("experience", "year")
+SEASON_ORDER = ("team", "zTOT", "nTOT", "line_id")
 AXES = (("age", "age"), ("exp", "experience"))
 
 
-def career_deltas(rated: DataFrame, first_delta: str = "null", keys=PLAYER_KEYS,
-                  hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def career_deltas(rated: DataFrame, first_delta: str = "null", keys=PLAYER_KEYS) -> DataFrame:
     """Change in zTOT and nTOT since the previous row of the same career.
 
     ``first_delta="null"`` leaves a career's first delta NULL; ``"nan"`` gives it
     NaN (when its own total is defined), the legacy convention.  Missed seasons
-    are bridged without scaling.  Ordinary careers take a lag over the career
-    window (one shuffle on the player key); a career with more than
-    ``hot_rows`` rows is split over several tasks instead (see ``ordered``).
+    are bridged without scaling.
     """
     cols = ["line_id", "league", "name", "year", "age", "experience", "team", "zTOT", "nTOT"]
-    prev = previous_values(rated.select(*cols), keys, CAREER_ORDER, ["zTOT", "nTOT"], hot_rows)
+    prev = previous_values(rated.select(*cols), keys, CAREER_SEASON, SEASON_ORDER, ["zTOT", "nTOT"])
     first = F.col("_first")
 
     def delta(col: str) -> Column:

@@ -1,286 +1,112 @@
-"""Previous-row values along an order within keys, safe for keys too large for one task.
+"""Ordered calculations within keys, exact and spread over tasks at every size.
 
-A window partitioned by key puts every row of a key in one task.  Keys with
-more rows than ``hot_rows`` (found from a sample) are instead
-range-partitioned on (key, order), so one key spans many tasks.  Each task
-takes previous values inside its sorted partition with pandas, and a table of
-one row per partition supplies the predecessor of each partition's first row.
-Other keys keep the plain window.
+A window over a whole key puts all of its rows in one task. Here rows are
+ordered inside smaller groups of their key, and a table with one row per group
+carries counts, sums and last values from each group to the next. A career's
+groups are its seasons; a season's ranks are grouped by value.
 """
 
 from __future__ import annotations
 
-import sys
+from functools import reduce
 
-import pandas as pd
-from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from courtrate.plans.joins import materialize
+# Groups per unit of a ranked value. Rating totals lie between -9 and 9.
+BINS_PER_UNIT = 1000
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows of one key above which its ordered scan is split across tasks.
-HOT_KEY_ROWS = 2_000_000
-# Rows per task when a hot key is split.
-SEGMENT_ROWS = 500_000
-# Expected sampled rows of a key at the threshold.
-_SAMPLED_AT_THRESHOLD = 1_000
+def _ascending(columns) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in columns]
 
 
-def hot_keys(df: DataFrame, keys, hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, int]:
-    """Keys estimated (from a sample) to hold at least half of ``hot_rows`` rows, and their estimated rows.
-
-    A missed hot key only costs speed, never correctness.
-    """
-    frac = min(1.0, _SAMPLED_AT_THRESHOLD / max(hot_rows, 1))
-    sample = df.select(*keys).sample(fraction=frac, seed=17) if frac < 1.0 else df.select(*keys)
-    counts = sample.groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(frac)).alias("_est"))
-    hot = counts.filter(F.col("_est") >= hot_rows / 2).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = hot.agg(F.sum("_est")).collect()[0][0]
-    return hot.select(*keys), int(rows or 0)
-
-
-def _order_cols(order) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order]
-
-
-def window_previous(df: DataFrame, keys, order, values) -> DataFrame:
-    """Adds ``_prev_<v>`` for each value and ``_first`` (first row of its key) with a key window."""
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    out = df.withColumn("_first", F.row_number().over(w) == 1)
-    for v in values:
-        out = out.withColumn(f"_prev_{v}", F.lag(v).over(w))
-    return out
-
-
-def segmented_previous(df: DataFrame, keys, order, values, segments: int) -> DataFrame:
-    """Same result as ``window_previous`` with each key spread over range partitions."""
-    keys, values = list(keys), list(values)
-    ordered = df.repartitionByRange(segments, *[F.col(k) for k in keys], *_order_cols(order)).sortWithinPartitions(
-        *[F.col(k) for k in keys], *_order_cols(order)
-    )
-    value_types = {f.name: f.dataType for f in df.schema.fields}
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField("_seg", T.IntegerType()), T.StructField("_idx", T.LongType()), T.StructField("_in", T.BooleanType())]
-        + [T.StructField(f"_prev_{v}", value_types[v]) for v in values]
-    )
-
-    def previous_in_partition(batches):
-        seg = TaskContext.get().partitionId()
-        carry_key, carry_vals, idx = None, None, 0
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            key_tuples = list(zip(*[pdf[k] for k in keys]))
-            prev_keys = [carry_key] + key_tuples[:-1]
-            same = pd.Series([a == b for a, b in zip(prev_keys, key_tuples)], index=pdf.index)
-            for v in values:
-                shifted = pdf[v].shift(1)
-                shifted.iloc[0] = carry_vals[v] if carry_vals is not None else None
-                pdf[f"_prev_{v}"] = shifted.where(same, None)
-            pdf["_seg"] = seg
-            pdf["_idx"] = range(idx, idx + n)
-            pdf["_in"] = same
-            idx += n
-            carry_key = key_tuples[-1]
-            carry_vals = {v: pdf[v].iloc[-1] for v in values}
-            yield pdf[[f.name for f in schema.fields]]
-
-    # Computed once: the boundary table and the rows must see the same partitions.
-    local = materialize(ordered.mapInPandas(previous_in_partition, schema))
-    last = local.groupBy("_seg").agg(F.max_by(F.struct(*keys, *values), "_idx").alias("_last"))
-    # One row per partition: the last row of the nearest non-empty partition before it.
-    before = last.select("_seg", F.lag("_last").over(Window.orderBy("_seg")).alias("_before"))
-    joined = local.join(F.broadcast(before), "_seg", "left")
-    cross = (F.col("_idx") == 0) & F.col("_before").isNotNull()
-    for k in keys:
-        cross = cross & (F.col(f"_before.{k}") == F.col(k))
-    out = joined
-    for v in values:
-        out = out.withColumn(f"_prev_{v}", F.when(cross, F.col(f"_before.{v}")).otherwise(F.col(f"_prev_{v}")))
-    out = out.withColumn("_first", ~(F.col("_in") | cross))
-    return out.drop("_seg", "_idx", "_in", "_before")
+def _attach(rows: DataFrame, table: DataFrame, on) -> DataFrame:
+    """Add the other columns of ``table``, which has one row for each value of ``on``, NULLs included."""
+    table = table.withColumnsRenamed({c: f"_on_{c}" for c in on})
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_on_{c}")) for c in on])
+    return rows.join(table, same).drop(*[f"_on_{c}" for c in on])
 
 
-def previous_values(df: DataFrame, keys, order, values, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``_prev_<v>`` for each value and ``_first`` per row, ordered by ``order`` within ``keys``.
+def previous_values(df: DataFrame, keys, groups, order, values) -> DataFrame:
+    """Add ``_prev_<v>`` for each value and ``_first``, whether a row is the first of its key.
 
-    ``order`` must make rows unique within a key (end it with a unique id).
+    Rows of a key are ordered by ``groups``, then by ``order``, which must make
+    rows unique within a group.
     """
-    hot, hot_total = hot_keys(df, keys, hot_rows)
-    if hot_total == 0:
-        return window_previous(df, keys, order, values)
-    normal = df.join(F.broadcast(hot), list(keys), "left_anti")
-    big = df.join(F.broadcast(hot), list(keys), "left_semi")
-    segments = max(2, hot_total // SEGMENT_ROWS + 1)
-    return window_previous(normal, keys, order, values).unionByName(
-        segmented_previous(big, keys, order, values, segments)
+    part = [*keys, *groups]
+    inside = Window.partitionBy(*part).orderBy(*_ascending(order))
+    rows = df.withColumns(
+        {"_at": F.row_number().over(inside), **{f"_prev_{v}": F.lag(v).over(inside) for v in values}}
     )
-
-
-def window_rank(df: DataFrame, keys, value: str) -> DataFrame:
-    """Adds ``_smaller`` (rows of the key with a strictly smaller value) and ``_n`` (rows of the key)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    return df.withColumn("_smaller", (F.rank().over(w) - 1).cast("long")).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    last = df.groupBy(*part).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
+    earlier = F.lag("_last").over(Window.partitionBy(*keys).orderBy(*_ascending(groups)))
+    starts = F.col("_at") == 1
+    return (
+        _attach(rows, last.select(*part, earlier.alias("_before")), part)
+        .withColumns({f"_prev_{v}": F.when(starts, F.col(f"_before.{v}")).otherwise(F.col(f"_prev_{v}")) for v in values})
+        .withColumn("_first", starts & F.col("_before").isNull())
+        .drop("_at", "_before")
     )
 
 
-def segmented_rank(df: DataFrame, keys, value: str, segments: int) -> DataFrame:
-    """Same result as ``window_rank`` with each key spread over range partitions.
+def rank_in_groups(df: DataFrame, keys, value: str) -> DataFrame:
+    """Add ``_smaller``, the rows of the key with a smaller value, and ``_n``, all rows of the key.
 
-    Equal (key, value) pairs always share a partition, so ties never straddle
-    a boundary; counts of earlier partitions are added from a table with one
-    row per (partition, key).
+    Equal values are counted before they are ordered, so ties cost nothing.
     """
     keys = list(keys)
-    ordered = df.repartitionByRange(segments, *[F.col(k) for k in keys], F.col(value).asc()).sortWithinPartitions(
-        *[F.col(k) for k in keys], F.col(value).asc()
-    )
-    schema = T.StructType(
-        list(df.schema.fields) + [T.StructField("_seg", T.IntegerType()), T.StructField("_local", T.LongType())]
+    last_bin = F.lit(1 << 62)  # NaN sorts behind all numbers
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn(
+        "_bin", F.when(F.isnan(value), last_bin).otherwise(F.floor(F.col(value) * BINS_PER_UNIT))
     )
-
-    def smaller_in_partition(batches):
-        seg = TaskContext.get().partitionId()
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        position = pdf.groupby(keys, sort=False, dropna=False).cumcount()
-        pdf["_local"] = position.groupby([pdf[k] for k in keys] + [pdf[value]], sort=False, dropna=False).transform("min")
-        pdf["_seg"] = seg
-        yield pdf[[f.name for f in schema.fields]]
-
-    local = materialize(ordered.mapInPandas(smaller_in_partition, schema))
-    counts = local.groupBy("_seg", *keys).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_seg")
-    offsets = counts.select(
-        "_seg", *keys,
-        F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    out = local.join(F.broadcast(offsets), ["_seg", *keys])
-    return out.withColumn("_smaller", F.col("_before") + F.col("_local")).drop("_seg", "_local", "_before")
-
-
-def rank_in_groups(df: DataFrame, keys, value: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``_smaller`` and ``_n`` per row, splitting keys too large for one task."""
-    hot, hot_total = hot_keys(df, keys, hot_rows)
-    if hot_total == 0:
-        return window_rank(df, keys, value)
-    normal = df.join(F.broadcast(hot), list(keys), "left_anti")
-    big = df.join(F.broadcast(hot), list(keys), "left_semi")
-    segments = max(2, hot_total // SEGMENT_ROWS + 1)
-    return window_rank(normal, keys, value).unionByName(segmented_rank(big, keys, value, segments))
-
-
-def window_running(df: DataFrame, keys, order, sum_col: str, avg_col: str, span: int = 3) -> DataFrame:
-    """Adds ``_row`` (1-based), ``_running`` (sum of non-NULL ``sum_col`` so far) and
-    ``_rolling`` (mean of non-NULL ``avg_col`` over the last ``span`` rows) per key."""
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    return (
-        df.withColumn("_row", F.row_number().over(w).cast("int"))
-        .withColumn("_rolling", F.avg(avg_col).over(w.rowsBetween(-(span - 1), 0)))
-        .withColumn("_running", F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    earlier = (Window.unboundedPreceding, -1)
+    bins = counts.groupBy(*keys, "_bin").agg(F.sum("_rows").alias("_rows"))
+    below = bins.select(
+        *keys, "_bin",
+        F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_bin").rowsBetween(*earlier)).alias("_below"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("_n"),
     )
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy(value).rowsBetween(*earlier)
+    ranks = _attach(counts.withColumn("_inside", F.sum("_rows").over(in_bin)), below, [*keys, "_bin"])
+    smaller = F.coalesce("_below", F.lit(0)) + F.coalesce("_inside", F.lit(0))
+    return _attach(df, ranks.select(*keys, value, smaller.alias("_smaller"), "_n"), [*keys, value])
 
 
-def segmented_running(df: DataFrame, keys, order, sum_col: str, avg_col: str, segments: int, span: int = 3) -> DataFrame:
-    """Same result as ``window_running`` with each key spread over range partitions.
+def running_in_order(df: DataFrame, keys, groups, order, sum_col: str, avg_col: str, span: int = 3) -> DataFrame:
+    """Add ``_row`` (from 1), ``_running`` and ``_rolling`` per key, ordered as in ``previous_values``.
 
-    Each partition computes local positions, running sums and the previous
-    ``span - 1`` values of ``avg_col``; a table of one row per (partition, key)
-    carries row counts, sums and the last values forward to later partitions.
+    ``_running`` is the sum of ``sum_col`` so far, ``_rolling`` the mean of
+    ``avg_col`` over the last ``span`` rows. Both skip NULLs.
     """
-    keys = list(keys)
-    back = span - 1
-    ordered = df.repartitionByRange(segments, *[F.col(k) for k in keys], *_order_cols(order)).sortWithinPartitions(
-        *[F.col(k) for k in keys], *_order_cols(order)
-    )
-    value_type = {f.name: f.dataType for f in df.schema.fields}
-    schema = T.StructType(
-        list(df.schema.fields)
-        + [
-            T.StructField("_seg", T.IntegerType()),
-            T.StructField("_pos", T.LongType()),
-            T.StructField("_lsum", T.DoubleType()),
-            T.StructField("_lcnt", T.LongType()),
-            T.StructField("_tail", T.BooleanType()),
-        ]
-        + [T.StructField(f"_b{i}", value_type[avg_col]) for i in range(1, back + 1)]
-    )
-
-    def running_in_partition(batches):
-        seg = TaskContext.get().partitionId()
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        groups = pdf.groupby(keys, sort=False, dropna=False)
-        pdf["_pos"] = groups.cumcount()
-        size = groups[keys[0]].transform("size")
-        present = pdf[sum_col].notna()
-        pdf["_lsum"] = pdf[sum_col].fillna(0.0).groupby([pdf[k] for k in keys], sort=False, dropna=False).cumsum()
-        pdf["_lcnt"] = present.astype("int64").groupby([pdf[k] for k in keys], sort=False, dropna=False).cumsum()
-        for i in range(1, back + 1):
-            pdf[f"_b{i}"] = pdf.groupby(keys, sort=False, dropna=False)[avg_col].shift(i)
-        pdf["_tail"] = pdf["_pos"] >= size - back
-        pdf["_seg"] = seg
-        yield pdf[[f.name for f in schema.fields]]
-
-    local = materialize(ordered.mapInPandas(running_in_partition, schema))
-    per_seg = local.groupBy("_seg", *keys).agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.sum(F.when(F.col(sum_col).isNotNull(), F.col(sum_col))).alias("_s"),
-        F.count(sum_col).alias("_k"),
-        F.array_sort(F.collect_list(F.when(F.col("_tail"), F.struct(F.col("_pos"), F.col(avg_col).alias("v"))))).alias("_t"),
+    part = [*keys, *groups]
+    inside = Window.partitionBy(*part).orderBy(*_ascending(order))
+    recent = F.collect_list(F.struct(F.col(avg_col).alias("v"))).over(inside.rowsBetween(1 - span, 0))
+    so_far = F.sum(sum_col).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    rows = df.withColumns({"_at": F.row_number().over(inside), "_sum": so_far, "_recent": recent})
+    totals = rows.groupBy(*part).agg(
+        F.count("*").alias("_rows"), F.sum(sum_col).alias("_total"), F.max_by("_recent", "_at").alias("_tail")
     )
-    w = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_seg.select(
-        "_seg", *keys,
-        F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_rows_before"),
-        F.coalesce(F.sum("_s").over(w), F.lit(0.0)).alias("_sum_before"),
-        F.coalesce(F.sum("_k").over(w), F.lit(0)).alias("_cnt_before"),
-        F.flatten(F.collect_list(F.transform("_t", lambda x: x["v"])).over(w)).alias("_vals_before"),
+    along = Window.partitionBy(*keys).orderBy(*_ascending(groups))
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        *part,
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.sum("_total").over(before).alias("_sum_before"),
+        # Every group has a row, so the last span - 1 groups hold enough of them.
+        F.flatten(F.collect_list("_tail").over(along.rowsBetween(1 - span, -1))).alias("_tails"),
     )
-    out = local.join(F.broadcast(carried), ["_seg", *keys])
-    n_before = F.size("_vals_before")
-    # Values of the ``back`` rows before this one, nearest first, from this partition or earlier ones.
-    window_vals = [F.col(avg_col)]
-    for i in range(1, back + 1):
-        index = (n_before - (F.lit(i) - F.col("_pos")) + 1).cast("int")
-        from_before = F.when(n_before >= F.lit(i) - F.col("_pos"), F.element_at("_vals_before", index))
-        window_vals.append(F.when(F.col("_pos") >= i, F.col(f"_b{i}")).otherwise(
-            F.when(F.col("_rows_before") + F.col("_pos") >= i, from_before)
-        ))
-    present = [F.when(v.isNotNull(), 1).otherwise(0) for v in window_vals]
-    total = sum(F.coalesce(v, F.lit(0.0)) for v in window_vals)
-    count = sum(present)
-    total_cnt = F.col("_cnt_before") + F.col("_lcnt")
+    joined = _attach(rows, carried, part).withColumn("_recent", F.concat("_tails", "_recent"))
+    window = F.slice("_recent", F.greatest(F.size("_recent") - span + 1, F.lit(1)), span)
+    known = F.filter(F.transform(window, lambda x: x["v"]), lambda v: v.isNotNull())
     return (
-        out.withColumn("_row", (F.col("_rows_before") + F.col("_pos") + 1).cast("int"))
-        .withColumn("_rolling", F.when(count > 0, total / count))
-        .withColumn("_running", F.when(total_cnt > 0, F.col("_sum_before") + F.col("_lsum")))
-        .drop("_seg", "_pos", "_lsum", "_lcnt", "_tail", *[f"_b{i}" for i in range(1, back + 1)],
-              "_rows_before", "_sum_before", "_cnt_before", "_vals_before")
-    )
-
-
-def running_in_order(df: DataFrame, keys, order, sum_col: str, avg_col: str, span: int = 3,
-                     hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``_row``, ``_running`` and ``_rolling`` per row, splitting keys too large for one task."""
-    hot, hot_total = hot_keys(df, keys, hot_rows)
-    if hot_total == 0:
-        return window_running(df, keys, order, sum_col, avg_col, span)
-    normal = df.join(F.broadcast(hot), list(keys), "left_anti")
-    big = df.join(F.broadcast(hot), list(keys), "left_semi")
-    segments = max(2, hot_total // SEGMENT_ROWS + 1)
-    return window_running(normal, keys, order, sum_col, avg_col, span).unionByName(
-        segmented_running(big, keys, order, sum_col, avg_col, segments, span)
+        joined.withColumn("_known", known)
+        .withColumns(
+            {
+                "_row": (F.col("_rows_before") + F.col("_at")).cast("int"),
+                "_running": F.coalesce(F.col("_sum_before") + F.col("_sum"), "_sum_before", "_sum"),
+                "_rolling": F.try_divide(F.aggregate("_known", F.lit(0.0), lambda total, v: total + v), F.size("_known")),
+            }
+        )
+        .drop("_at", "_sum", "_recent", "_rows_before", "_sum_before", "_tails", "_known")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtrate.operators.ordered import HOT_KEY_ROWS, rank_in_groups, running_in_order
+from courtrate.operators.ordered import rank_in_groups, running_in_order
 from courtrate.plans.joins import join_small
 from courtrate.schema import BASKETBALL_CATEGORIES, SEASON_KEYS
 
@@ -41,13 +41,10 @@ def category_leaders(rated: DataFrame, categories=BASKETBALL_CATEGORIES, k: int
     return top.select("league", "year", "category", F.col("rank").cast("int"), "line_id", "name", "value")
 
 
-def season_percentile_rank(rated: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``(r - 1) / (n - 1)`` with r = 1 + rows of the season with a smaller nTOT; 0 when n = 1.
-
-    Seasons too large for one task are ranked over several (see ``ordered``).
-    """
+def season_percentile_rank(rated: DataFrame) -> DataFrame:
+    """``(r - 1) / (n - 1)`` with r = 1 + rows of the season with a smaller nTOT; 0 when n = 1."""
     rows = rated.filter(F.col("nTOT").isNotNull()).select("line_id", "league", "year", "nTOT")
-    ranked = rank_in_groups(rows, SEASON, "nTOT", hot_rows)
+    ranked = rank_in_groups(rows, SEASON, "nTOT")
     pct = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(F.col("_smaller") / (F.col("_n") - 1))
     return ranked.select("line_id", "league", "year", "nTOT", pct.alias("pct_rank"))
 
@@ -271,15 +268,12 @@ def era_category_availability(scored: DataFrame, categories=BASKETBALL_CATEGORIE
     )
 
 
-def career_running_metrics(rated: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Per career row: its position, a 3-row moving average of nTOT and a running sum of zTOT.
-
-    Careers too large for one task are split over several (see ``ordered``).
-    """
-    from courtrate.operators.careers import CAREER_ORDER
+def career_running_metrics(rated: DataFrame) -> DataFrame:
+    """Per career row: its position, a 3-row moving average of nTOT and a running sum of zTOT."""
+    from courtrate.operators.careers import CAREER_SEASON, SEASON_ORDER
 
     cols = ["line_id", "league", "name", "year", "experience", "team", "zTOT", "nTOT"]
-    out = running_in_order(rated.select(*cols), ["league", "name"], CAREER_ORDER, "zTOT", "nTOT", 3, hot_rows)
+    out = running_in_order(rated.select(*cols), ["league", "name"], CAREER_SEASON, SEASON_ORDER, "zTOT", "nTOT")
     return out.select(
         "line_id", "league", "name", "year",
         F.col("_row").alias("career_row"), F.col("_rolling").alias("rolling_nTOT_3"), F.col("_running").alias("running_zTOT"),

@@ -1,96 +1,60 @@
-"""Previous-row values stay exact when a key is split over many tasks."""
+"""Ordered calculations equal pandas when one key, one group or one value holds most rows."""
 
 import random
 
 import pandas as pd
 
 import frames
-from courtrate.operators import careers
-from courtrate.operators.ordered import previous_values, segmented_previous
-from courtrate.plans.panel import Panel
+from courtrate.operators.ordered import previous_values, rank_in_groups, running_in_order
 
 
-def test_split_careers_match_the_window(spark):
-    rated = Panel(spark, frames.data_dir("odd")).rated.cache()
-    for mode in ("null", "nan"):
-        plain = {r["line_id"]: tuple(r) for r in careers.career_deltas(rated, mode).collect()}
-        split = {r["line_id"]: tuple(r) for r in careers.career_deltas(rated, mode, hot_rows=1).collect()}
-        assert plain.keys() == split.keys()
-        assert all(frames.close(plain[k], split[k]) for k in plain)
+def known(value):
+    return None if pd.isna(value) else float(value)
 
 
-def test_one_giant_key_against_pandas(spark):
-    # Invented rows: one key holds most rows, a few small keys around it, some NULL values.
+def uneven_rows(spark):
+    """Invented rows: one key and one season of it hold most rows; some values are NULL."""
     rng = random.Random(3)
     rows = []
     for i in range(6000):
-        key = "hot" if i % 10 else f"k{i % 7}"
-        value = None if i % 97 == 0 else rng.random()
-        rows.append((key, rng.randint(0, 50), i, value))
-    df = spark.createDataFrame(rows, "key string, t int, id long, v double")
-    got = segmented_previous(df, ["key"], ["t", "id"], ["v"], segments=9).collect()
-    pdf = pd.DataFrame(rows, columns=["key", "t", "id", "v"]).sort_values(["key", "t", "id"])
-    pdf["prev"] = pdf.groupby("key")["v"].shift(1)
-    pdf["first"] = pdf.groupby("key").cumcount() == 0
-    expected = {r.id: (r.prev, r.first) for r in pdf.itertuples()}
-    assert len(got) == len(rows)
-    for r in got:
-        prev, first = expected[r["id"]]
-        assert r["_first"] == first
-        assert frames.close(r["_prev_v"], None if pd.isna(prev) else float(prev))
-    auto = previous_values(df, ["key"], ["t", "id"], ["v"], hot_rows=1000).collect()
-    assert {r["id"]: r["_prev_v"] for r in auto} == {r["id"]: r["_prev_v"] for r in got}
-
-
-def test_split_season_ranks_match_the_window(spark):
-    from courtrate.operators import ratings
-
-    rated = Panel.of(spark, frames.data_dir("odd")).rated
-    plain = {r["line_id"]: tuple(r) for r in ratings.season_percentile_rank(rated).collect()}
-    split = {r["line_id"]: tuple(r) for r in ratings.season_percentile_rank(rated, hot_rows=1).collect()}
-    assert plain.keys() == split.keys()
-    assert all(frames.close(plain[k], split[k]) for k in plain)
-
-
-def test_ranks_with_ties_in_one_giant_group(spark):
-    from courtrate.operators.ordered import segmented_rank
-
-    # Invented values with many ties inside one large group.
-    rows = [("big" if i % 5 else "small", i, float(i % 37)) for i in range(5000)]
-    df = spark.createDataFrame(rows, "g string, id long, v double")
-    got = {r["id"]: (r["_smaller"], r["_n"]) for r in segmented_rank(df, ["g"], "v", segments=7).collect()}
-    pdf = pd.DataFrame(rows, columns=["g", "id", "v"])
+        key = "hot" if i % 10 else (f"k{i % 7}" if i % 70 else None)
+        season = 7 if i % 3 else rng.randint(0, 50)
+        rows.append((key, season, i, None if i % 97 == 0 else rng.random(), None if i % 13 == 0 else float(i % 11)))
+    pdf = pd.DataFrame(rows, columns=["key", "t", "id", "v", "s"]).sort_values(["key", "t", "id"])
+    return spark.createDataFrame(rows, "key string, t int, id long, v double, s double"), pdf
+
+
+def test_previous_values(spark):
+    df, pdf = uneven_rows(spark)
+    got = previous_values(df, ["key"], ["t"], ["id"], ["v"]).collect()
+    groups = pdf.groupby("key", dropna=False)
+    pdf["prev"], pdf["first"] = groups["v"].shift(1), groups.cumcount() == 0
+    assert {r["id"]: (r["_prev_v"], r["_first"]) for r in got} == {r.id: (known(r.prev), r.first) for r in pdf.itertuples()}
+    assert len(got) == len(pdf)
+
+
+def test_ranks_with_ties(spark):
+    rng = random.Random(5)
+    # Invented values: a third are equal, others nearly so, one is NaN.
+    values = [(0.25, -0.0, rng.uniform(-9, 9), 0.25 + rng.random() / 1e5)[i % 4] for i in range(5000)]
+    rows = [("big" if i % 5 else "small", i, v) for i, v in enumerate(values)] + [("big", 5000, float("nan"))]
+    got = rank_in_groups(spark.createDataFrame(rows, "g string, id long, v double"), ["g"], "v").collect()
+    pdf = pd.DataFrame(rows, columns=["g", "id", "v"]).fillna({"v": float("inf")})
     pdf["smaller"] = pdf.groupby("g")["v"].rank(method="min").astype(int) - 1
     pdf["n"] = pdf.groupby("g")["v"].transform("size")
-    assert got == {r.id: (r.smaller, r.n) for r in pdf.itertuples()}
-
-
-def test_split_running_metrics_match_the_window(spark):
-    from courtrate.operators import ratings
-
-    rated = Panel.of(spark, frames.data_dir("odd")).rated
-    plain = {r["line_id"]: tuple(r) for r in ratings.career_running_metrics(rated).collect()}
-    split = {r["line_id"]: tuple(r) for r in ratings.career_running_metrics(rated, hot_rows=1).collect()}
-    assert plain.keys() == split.keys()
-    bad = [k for k in plain if not frames.close(plain[k], split[k], rel=1e-9)]
-    assert not bad, [(plain[k], split[k]) for k in bad[:3]]
-
+    assert {r["id"]: (r["_smaller"], r["_n"]) for r in got} == {r.id: (r.smaller, r.n) for r in pdf.itertuples()}
+    assert len(got) == len(rows)
 
-def test_running_values_over_one_giant_key(spark):
-    from courtrate.operators.ordered import segmented_running
 
-    # Invented rows: one key holds most rows; some values are NULL.
-    rows = [("hot" if i % 9 else "cold", i, None if i % 13 == 0 else float(i % 11), None if i % 7 == 0 else float(i % 5))
-            for i in range(4000)]
-    df = spark.createDataFrame(rows, "k string, id long, s double, a double")
-    got = {r["id"]: (r["_row"], r["_running"], r["_rolling"]) for r in segmented_running(df, ["k"], ["id"], "s", "a", 11).collect()}
-    pdf = pd.DataFrame(rows, columns=["k", "id", "s", "a"]).sort_values(["k", "id"])
-    g = pdf.groupby("k")
-    pdf["row"] = g.cumcount() + 1
-    pdf["run"] = g["s"].transform(lambda x: x.expanding().sum())
-    pdf["roll"] = g["a"].transform(lambda x: x.rolling(3, min_periods=1).mean())
+def test_running_values(spark):
+    df, pdf = uneven_rows(spark)
+    got = {r["id"]: r for r in running_in_order(df, ["key"], ["t"], ["id"], "s", "v").collect()}
+    groups = pdf.groupby("key", dropna=False)
+    pdf["row"] = groups.cumcount() + 1
+    pdf["run"] = groups["s"].transform(lambda x: x.expanding().sum())
+    pdf["roll"] = groups["v"].transform(lambda x: x.rolling(3, min_periods=1).mean())
+    assert len(got) == len(pdf)
     for r in pdf.itertuples():
-        row, run, roll = got[r.id]
-        assert row == r.row
-        assert frames.close(run, None if pd.isna(r.run) else float(r.run), rel=1e-9)
-        assert frames.close(roll, None if pd.isna(r.roll) else float(r.roll), rel=1e-9)
+        assert got[r.id]["_row"] == r.row
+        assert frames.close(got[r.id]["_running"], known(r.run), rel=1e-9)
+        assert frames.close(got[r.id]["_rolling"], known(r.roll), rel=1e-9)
