@@ -13,29 +13,28 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtrate.operators import careers, cleaning, deliveries, scoring
 from courtrate.plans.joins import keep, spread_small_input, write_intermediate
 from courtrate.schema import rated_columns
-from courtrate.sources.tables import read_landing
+from courtrate.sources.tables import Landing, read_landing
 
 
-def manifest_fingerprint(files: DataFrame) -> str:
-    """Identity of a landing snapshot: deliveries are immutable, so their manifest identifies it."""
-    from pyspark.sql import functions as F
-
-    row = files.agg(
+def landing_fingerprint(landing: Landing) -> str:
+    """Identity of a landing snapshot: its manifest, as deliveries are immutable, and its rating categories."""
+    row = landing.files.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("delivery_id", "file_name", "delivered_at").cast("decimal(38,0)")).alias("h"),
     ).collect()[0]
-    return f"{row['n']}:{row['h']}"
+    return f"{row['n']}:{row['h']}:{landing.categories()}"
 
 
 class Panel:
     """Intermediates of one landing folder, or of given landing tables (``landing=``).
 
     ``Panel.of(spark, folder)`` returns the panel already built in this session
-    for the folder when its delivery manifest is unchanged, so a suite of
+    for the folder when its deliveries and categories are unchanged, so a suite of
     reports over one landing snapshot parses and scores it once.
     """
 
@@ -50,8 +49,8 @@ class Panel:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Panel":
         fresh = cls(spark, data_dir)
-        fingerprint = manifest_fingerprint(fresh.landing.files)
-        key = (id(spark), data_dir)
+        fingerprint = landing_fingerprint(fresh.landing)
+        key = (spark.sparkContext.applicationId, data_dir)
         known = cls._built.get(key)
         if known is not None and known[0] == fingerprint:
             return known[1]

@@ -26,18 +26,13 @@ from courtrate.plans.core import (
     write_trend_tables,
 )
 from courtrate.plans.joins import materialize, spread_small_input
-from courtrate.plans.panel import manifest_fingerprint
+from courtrate.plans.panel import landing_fingerprint
 from courtrate.schema import STAGED_COLUMNS
 from courtrate.session import source_tag, state_path
-from courtrate.sources.sinks import table_location, write_table
+from courtrate.sources.sinks import overwrite_partitions, write_table
 from courtrate.sources.tables import read_landing
 
 
-def input_fingerprint(files: DataFrame) -> str:
-    """Fingerprint of the delivery manifest; deliveries are immutable, so it identifies the input."""
-    return manifest_fingerprint(files)
-
-
 def tables_signature(spark: SparkSession, tables) -> str:
     """Hash of the data files the tables consist of; changes whenever any table is rewritten."""
     parts = []
@@ -81,7 +76,7 @@ def clean_stage(spark: SparkSession, data_dir: str) -> None:
     """Clean job: current content of every file into the staged table, partitioned by league and year."""
     landing = read_landing(spark, data_dir, with_categories=False)
     current = deliveries.current_lines(landing.files, spread_small_input(landing.lines))
-    write_table(cleaning.stage_lines(current), STAGED_TABLE, partition_by=["league", "year"], spread_by="line_id")
+    write_table(cleaning.stage_lines(current), STAGED_TABLE, partition_by=["league", "year"])
 
 
 def rate_stage(spark: SparkSession, data_dir: str) -> None:
@@ -119,8 +114,8 @@ def refresh_all_ratings(spark: SparkSession, data_dir: str, stop_after: str | No
 
     ``stop_after`` ends the run after the named stage, as an interrupted run would.
     """
-    files = read_landing(spark, data_dir, with_categories=False).files
-    log = StageLog(spark, source_tag(data_dir), input_fingerprint(files))
+    run = source_tag(f"{data_dir} {spark.catalog.currentDatabase()}")
+    log = StageLog(spark, run, landing_fingerprint(read_landing(spark, data_dir)))
     rerun = False
     for stage, job, tables in STAGES:
         if rerun or not log.done(stage, tables):
@@ -181,7 +176,7 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         applied, fresh = None, True
     if fresh:
         staged = cleaning.stage_lines(deliveries.current_lines(files, spread_small_input(lines)))
-        write_table(staged, MERGED_TABLE, partition_by=["league", "year"], spread_by="line_id")
+        write_table(staged, MERGED_TABLE, partition_by=["league", "year"])
     else:
         prior = applied.select("file_name", F.col("delivery_id").alias("previous_delivery_id"))
         moved = current.join(prior, "file_name", "left").filter(
@@ -194,16 +189,7 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         season_files = current.join(seasons, ["league", "year"]).select("delivery_id", "file_name", "year")
         current_lines = lines.select("line_id", "delivery_id", "league", "line_no", "line").join(season_files, "delivery_id")
         staged = materialize(cleaning.stage_lines(current_lines))
-        if staged.limit(1).count() > 0:
-            # Only the season partitions present in ``staged`` are replaced.
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("league", "year")
-                .parquet(table_location(spark, MERGED_TABLE))
-            )
-            spark.catalog.recoverPartitions(MERGED_TABLE)
-            spark.catalog.refreshTable(MERGED_TABLE)
+        overwrite_partitions(staged, MERGED_TABLE, ["league", "year"], replaced=seasons)
     state = materialize(current.withColumn("source", F.lit(tag)))
     write_table(state, APPLIED_TABLE)
     return report

@@ -7,47 +7,46 @@ table in the catalog's committed state.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Storage folder of a table written by this library: ``<warehouse>/<name>``."""
-    from courtrate.session import output_path
+# Types of the columns that tables are partitioned by. Folder names alone would turn league 007 into 7.
+PARTITION_TYPES = {"league": "string", "year": "int", "batch_id": "bigint"}
+
 
-    return output_path(spark, name.replace(".", "/"))
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage folder of a table: inside the folder of its database, the current one unless named."""
+    *database, table = name.split(".")
+    home = spark.catalog.getDatabase(database[0] if database else spark.catalog.currentDatabase())
+    return f"{home.locationUri.rstrip('/')}/{table}"
 
 
-def cluster_for_partitions(df: DataFrame, partition_by, spread_by=None) -> DataFrame:
-    """Range-partition rows on the output partition columns before a partitioned write.
+def cluster_for_partitions(df: DataFrame, partition_by) -> DataFrame:
+    """Gather the rows of each output partition before a partitioned write.
 
     Without this every task writes a file into every partition folder it
-    touches (tasks x partitions small files).  Ranging on the partition
-    columns gives each small partition one file, while ``spread_by`` (a
-    unique column) lets a very large partition span several tasks.
+    touches. Adaptive execution splits a large partition over several tasks.
     """
-    cols = list(partition_by) + ([spread_by] if spread_by else [])
-    return df.repartitionByRange(*cols)
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
-def write_table(df: DataFrame, name: str, partition_by=None, fmt: str = "parquet", spread_by=None) -> None:
-    """Create or replace a catalog table stored at its fixed warehouse location.
+def write_table(df: DataFrame, name: str, partition_by=None, fmt: str = "parquet") -> None:
+    """Create or replace a catalog table stored at its fixed location.
 
     The explicit location makes the replace work the same whether or not the
     session's catalog still knows the table from an earlier session.
     """
     if partition_by:
-        df = cluster_for_partitions(df, partition_by, spread_by)
+        df = cluster_for_partitions(df, partition_by)
     w = df.write.mode("overwrite").format(fmt).option("path", table_location(df.sparkSession, name))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
 
 
-def read_table(spark: SparkSession, name: str, columns=None) -> DataFrame:
-    df = spark.table(name)
-    return df.select(*columns) if columns else df
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV; NULL as an empty field, fields with a comma, quote or line break quoted.
 
@@ -82,61 +81,73 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def overwrite_partitions(df: DataFrame, name: str, partition_by) -> None:
-    """Replace only the partitions present in ``df`` of a partitioned table; create it if absent.
+def register_table(spark: SparkSession, name: str, schema: T.StructType, partition_by=()) -> None:
+    """Add a table at its location to the catalog, unless it is there."""
+    types = {f.name: f.dataType.simpleString() for f in schema} | {c: PARTITION_TYPES[c] for c in partition_by}
+    columns = ", ".join(f"`{c}` {kind}" for c, kind in types.items())
+    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    location = table_location(spark, name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def clear_partition(spark: SparkSession, name: str, partition: dict) -> None:
+    """Replace one partition of a table by no rows."""
+
+    def literal(value) -> str:
+        if isinstance(value, str):
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "NULL" if value is None else str(value)
+
+    spec = ", ".join(f"{c} = {literal(v)}" for c, v in partition.items())
+    columns = [f for f in spark.table(name).schema if f.name not in partition]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nothing} WHERE false")
+
+
+def overwrite_partitions(df: DataFrame, name: str, partition_by, replaced: DataFrame | None = None) -> None:
+    """Replace only some partitions of a partitioned table; create it if absent.
+
+    These are the partitions present in ``df`` and those listed in ``replaced``,
+    which are left empty when ``df`` has no rows for them.
 
     Rewriting whole partitions makes the write idempotent: replaying it with
     the same rows leaves the table unchanged, which is what makes streaming
     batches safe to re-run after a failure.
     """
     spark = df.sparkSession
-    location = table_location(spark, name)
     (
         cluster_for_partitions(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(location)
+        .parquet(table_location(spark, name))
     )
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=location, source="parquet")
+    register_table(spark, name, df.schema, partition_by)
     spark.catalog.recoverPartitions(name)
+    if replaced is not None:
+        emptied = replaced.select(*partition_by).subtract(df.select(*partition_by))
+        for row in emptied.toLocalIterator():
+            clear_partition(spark, name, row.asDict())
     spark.catalog.refreshTable(name)
 
 
-def ensure_table(spark: SparkSession, name: str) -> bool:
+def ensure_table(spark: SparkSession, name: str, partition_by=()) -> bool:
     """Register a table written by this library from its storage location if the catalog lost it.
 
     Returns whether the table exists afterwards.
     """
     if spark.catalog.tableExists(name):
         return True
-    location = table_location(spark, name)
     try:
-        spark.read.parquet(location).schema
-    except Exception:  # nothing stored there yet
+        schema = spark.read.parquet(table_location(spark, name)).schema
+    except AnalysisException:  # nothing stored there yet
         return False
-    spark.catalog.createTable(name, path=location, source="parquet")
-    try:
-        spark.catalog.recoverPartitions(name)
-    except Exception:  # not partitioned
-        pass
+    register_table(spark, name, schema, partition_by)
     return True
 
 
-def table_or_none(spark: SparkSession, name: str) -> DataFrame | None:
+def table_or_none(spark: SparkSession, name: str, partition_by=()) -> DataFrame | None:
     """The table if the catalog or its storage location has it, else None."""
-    if ensure_table(spark, name):
-        return spark.table(name)
-    return None
-
-
-def replace_partitioned(df: DataFrame, name: str, partition_by) -> None:
-    """Replace a partitioned table whole, dropping partitions absent from ``df``."""
-    spark = df.sparkSession
-    location = table_location(spark, name)
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(location)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
-    spark.catalog.recoverPartitions(name)
+    return spark.table(name) if ensure_table(spark, name, partition_by) else None

@@ -15,21 +15,14 @@ from pyspark.sql import functions as F
 
 from courtrate.operators import careers, cleaning, scoring
 from courtrate.plans.joins import materialize
-from courtrate.schema import BASKETBALL_CATEGORIES, PLAYER_KEYS, TREND_COLUMNS, rated_columns
+from courtrate.schema import PLAYER_KEYS, TREND_COLUMNS, categories_from_table, rated_columns
 from courtrate.session import source_tag, stream_path
-from courtrate.sources.sinks import (
-    ensure_table,
-    overwrite_partitions,
-    replace_partitioned,
-    table_or_none,
-    write_table,
-)
+from courtrate.sources.sinks import ensure_table, overwrite_partitions, table_or_none
+from courtrate.sources.tables import RATING_CATEGORIES, read_table
 from courtrate.streaming import state as st
-from courtrate.streaming.ingest import staged_for_seasons
+from courtrate.streaming.ingest import SEASON, staged_for_seasons
 from courtrate.streaming.sources import delivery_stream, landed_lines
 
-SEASON = ["league", "year"]
-
 
 def _score_without_experience(parsed: DataFrame, categories) -> DataFrame:
     moments = scoring.season_moments(parsed, categories)
@@ -69,41 +62,33 @@ def rerate(old: DataFrame | None, parsed_seasons: DataFrame, seasons: DataFrame,
     return new_rows.select(*cols).unionByName(moved.select(*cols))
 
 
-def incremental_rating_refresh(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
-                               categories=BASKETBALL_CATEGORIES) -> DataFrame:
+def incremental_rating_refresh(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the player table current as deliveries stream in; return it."""
     tag = source_tag(landing_dir)
     player_table = f"player_stream_{tag}"
     rejects_table = f"rejects_player_stream_{tag}"
-    state_table = f"player_stream_applied_{tag}"
+    records = stream_path(spark, tag, "player_applied")
     changes_path = stream_path(spark, tag, "player_changes")
+    categories = categories_from_table(read_table(spark, landing_dir, RATING_CATEGORIES))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        applied = st.applied_state(spark, state_table)
+        applied = st.applied_state(spark, records, batch_id)
         won = materialize(st.winners(batch, applied))
-        if won.limit(1).count() == 0:
-            return
-        new_state = st.next_state(applied, won)
-        seasons = materialize(won.select(*SEASON).distinct())
-        staged = materialize(staged_for_seasons(landed_lines(spark, landing_dir), new_state, seasons))
-        rejected = cleaning.reject_lines(staged)
-        parsed = materialize(cleaning.parse_lines(staged))
-        old = table_or_none(spark, player_table)
-        rows = materialize(rerate(old, parsed, seasons, categories))
-        emptied = seasons.join(rows.select(*SEASON).distinct(), SEASON, "left_anti")
-        if old is not None and emptied.limit(1).count() > 0:
-            # A changed season lost all its rows: rebuild the table without it.
-            kept = old.join(seasons, SEASON, "left_anti").join(rows.select(*SEASON).distinct(), SEASON, "left_anti")
-            replace_partitioned(materialize(kept.unionByName(rows)), player_table, SEASON)
-        else:
-            overwrite_partitions(rows, player_table, SEASON)
-        old_rejects = table_or_none(spark, rejects_table)
-        if old_rejects is not None:
-            rejected = old_rejects.join(seasons, SEASON, "left_anti").unionByName(rejected)
-        write_table(materialize(rejected), rejects_table)
-        changed = rows.select("league").distinct().withColumn("batch_id", F.lit(batch_id))
-        changed.write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
-        st.save_state(new_state, state_table)
+        if not won.isEmpty():
+            seasons = materialize(won.select(*SEASON).distinct())
+            new_state = st.next_state(applied, won)
+            staged = materialize(staged_for_seasons(landed_lines(spark, landing_dir), new_state, seasons))
+            parsed = materialize(cleaning.parse_lines(staged))
+            rows = materialize(rerate(table_or_none(spark, player_table, SEASON), parsed, seasons, categories))
+            overwrite_partitions(rows, player_table, SEASON, replaced=seasons)
+            rejected = materialize(cleaning.reject_lines(staged))
+            overwrite_partitions(rejected, rejects_table, SEASON, replaced=seasons)
+            # A league counts as changed even if none of its rows are left.
+            changed = seasons.select("league").union(rows.select("league")).distinct()
+            changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+                f"{changes_path}/batch={batch_id}"
+            )
+        st.record_applied(won, records, batch_id)
 
     query = (
         delivery_stream(spark, landing_dir, max_files_per_trigger)
@@ -113,7 +98,7 @@ def incremental_rating_refresh(spark: SparkSession, landing_dir: str, max_files_
         .start()
     )
     query.awaitTermination()
-    if not ensure_table(spark, player_table):
+    if not ensure_table(spark, player_table, SEASON):
         return spark.createDataFrame([], scoring_schema(spark, categories))
     return spark.table(player_table).select(*rated_columns(categories))
 
@@ -139,11 +124,11 @@ def incremental_career_refresh(spark: SparkSession, landing_dir: str, max_files_
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         leagues = materialize(batch.select("league").distinct())
-        ensure_table(spark, player_table)
+        ensure_table(spark, player_table, SEASON)
         rated = spark.table(player_table).join(leagues, "league")
         trend = materialize(careers.trends(careers.career_deltas(rated)).select(*cols))
-        overwrite_partitions(trend.filter(F.col("axis") == "age"), age_table, ["league"])
-        overwrite_partitions(trend.filter(F.col("axis") == "exp"), exp_table, ["league"])
+        overwrite_partitions(trend.filter(F.col("axis") == "age"), age_table, ["league"], replaced=leagues)
+        overwrite_partitions(trend.filter(F.col("axis") == "exp"), exp_table, ["league"], replaced=leagues)
 
     try:
         changes = spark.readStream.schema("league string, batch_id long").parquet(changes_path)
@@ -156,6 +141,6 @@ def incremental_career_refresh(spark: SparkSession, landing_dir: str, max_files_
         .start()
     )
     query.awaitTermination()
-    if not (ensure_table(spark, age_table) and ensure_table(spark, exp_table)):
+    if not (ensure_table(spark, age_table, ["league"]) and ensure_table(spark, exp_table, ["league"])):
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cols))
     return spark.table(age_table).select(*cols).unionByName(spark.table(exp_table).select(*cols))

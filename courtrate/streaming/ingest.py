@@ -3,7 +3,7 @@
 Each micro-batch takes, per file name, the newest delivery that beats the
 applied one, and rewrites the season partitions of those files from all
 current files of the season.  The staged partitions are written before the
-applied-state table, so a batch replayed after a failure redoes the same
+record of what was applied, so a batch replayed after a failure redoes the same
 partition rewrite; the stream checkpoint records which landing files were
 consumed, so no delivery is lost or applied twice.
 """
@@ -20,6 +20,8 @@ from courtrate.sources.sinks import ensure_table, overwrite_partitions
 from courtrate.streaming import state as st
 from courtrate.streaming.sources import delivery_stream, landed_lines
 
+SEASON = ["league", "year"]
+
 
 def staged_for_seasons(lines: DataFrame, state: DataFrame, seasons: DataFrame) -> DataFrame:
     """Staged lines of every applied file of the given seasons."""
@@ -28,28 +30,20 @@ def staged_for_seasons(lines: DataFrame, state: DataFrame, seasons: DataFrame) -
     return cleaning.stage_lines(current)
 
 
-def apply_deliveries(spark: SparkSession, batch: DataFrame, landing_dir: str, staged_table: str, state_table: str) -> DataFrame | None:
-    """Apply one batch of deliveries; returns the affected seasons, or None when nothing won."""
-    applied = st.applied_state(spark, state_table)
-    won = materialize(st.winners(batch, applied))
-    if won.limit(1).count() == 0:
-        return None
-    new_state = st.next_state(applied, won)
-    seasons = won.select("league", "year").distinct()
-    staged = materialize(staged_for_seasons(landed_lines(spark, landing_dir), new_state, seasons))
-    overwrite_partitions(staged, staged_table, ["league", "year"])
-    st.save_state(new_state, state_table)
-    return seasons
-
-
 def ingest_season_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream deliveries of a landing folder into staged lines; return the staged lines."""
     tag = source_tag(landing_dir)
     staged_table = f"staged_lines_stream_{tag}"
-    state_table = f"staged_lines_stream_applied_{tag}"
+    records = stream_path(spark, tag, "ingest_applied")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(spark, batch, landing_dir, staged_table, state_table)
+        applied = st.applied_state(spark, records, batch_id)
+        won = materialize(st.winners(batch, applied))
+        if not won.isEmpty():
+            seasons = won.select(*SEASON).distinct()
+            staged = staged_for_seasons(landed_lines(spark, landing_dir), st.next_state(applied, won), seasons)
+            overwrite_partitions(materialize(staged), staged_table, SEASON, replaced=seasons)
+        st.record_applied(won, records, batch_id)
 
     query = (
         delivery_stream(spark, landing_dir, max_files_per_trigger)
@@ -59,9 +53,6 @@ def ingest_season_stream(spark: SparkSession, landing_dir: str, max_files_per_tr
         .start()
     )
     query.awaitTermination()
-    if not ensure_table(spark, staged_table):
+    if not ensure_table(spark, staged_table, SEASON):
         return spark.createDataFrame([], "line_id bigint, league string, year int, line string")
     return spark.table(staged_table).select(*STAGED_COLUMNS)
-
-
-

@@ -79,8 +79,8 @@ def reject_rate_hourly(spark: SparkSession, landing_dir: str, max_files_per_trig
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         checks, rejected = delivery_checks(spark, batch, landed_lines(spark, landing_dir))
-        overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id)), quarantine_table, ["batch_id"])
-        overwrite_partitions(checks.withColumn("batch_id", F.lit(batch_id)), checks_table, ["batch_id"])
+        overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")), quarantine_table, ["batch_id"])
+        overwrite_partitions(checks.withColumn("batch_id", F.lit(batch_id).cast("bigint")), checks_table, ["batch_id"])
 
     query = (
         delivery_stream(spark, landing_dir, max_files_per_trigger)
@@ -90,7 +90,7 @@ def reject_rate_hourly(spark: SparkSession, landing_dir: str, max_files_per_trig
         .start()
     )
     query.awaitTermination()
-    if not ensure_table(spark, checks_table):
+    if not ensure_table(spark, checks_table, ["batch_id"]):
         checks = spark.createDataFrame(
             [], "delivery_id bigint, league string, delivered_at timestamp, data_lines bigint, rejected_lines bigint"
         )
