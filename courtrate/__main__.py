@@ -1,7 +1,8 @@
-"""Command line: run one job over a landing folder.
+"""Command line: run one job over a landing folder, or rate a folder of season CSV files.
 
     python -m courtrate list
     python -m courtrate run <job> <landing_folder> [--out PATH] [--show N] [--master local[8]]
+    python -m courtrate rate <csv_folder> [--database NAME] [--first-year Y] [--last-year Y] [--master local[8]]
 """
 
 from __future__ import annotations
@@ -38,6 +39,12 @@ def main(argv=None) -> int:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", default=None)
+    rate = sub.add_parser("rate", help="rate a folder of season CSV files into the tables of a database")
+    rate.add_argument("folder", help="folder holding the season CSV files, at any depth")
+    rate.add_argument("--database", default="default")
+    rate.add_argument("--first-year", type=int, default=0)
+    rate.add_argument("--last-year", type=int, default=9999)
+    rate.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     registry = jobs()
     if args.cmd == "list":
@@ -45,6 +52,11 @@ def main(argv=None) -> int:
             doc = (fn.__doc__ or name).strip().splitlines()[0]
             print(f"{name:32s} {doc}")
         return 0
+    if args.cmd == "rate":
+        spark = build_session(args.master, "courtrate-rate")
+        rated = refresh.rate_season_folder(spark, args.folder, args.database, args.first_year, args.last_year)
+        print(f"{rated.count()} rows rated in {args.database}.player")
+        return 0
     if args.job not in registry:
         print(f"unknown job {args.job}; try: python -m courtrate list", file=sys.stderr)
         return 2

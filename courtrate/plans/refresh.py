@@ -25,10 +25,11 @@ from courtrate.plans.core import (
     STAGED_TABLE,
     write_trend_tables,
 )
-from courtrate.plans.joins import materialize, spread_small_input
+from courtrate.plans.joins import materialize, spread_small_input, write_intermediate
 from courtrate.plans.panel import landing_fingerprint
-from courtrate.schema import STAGED_COLUMNS
+from courtrate.schema import BASKETBALL_CATEGORIES, STAGED_COLUMNS
 from courtrate.session import source_tag, state_path
+from courtrate.sources.files import read_season_lines
 from courtrate.sources.sinks import overwrite_partitions, write_table
 from courtrate.sources.tables import read_landing
 
@@ -137,6 +138,32 @@ def refresh_all_ratings(spark: SparkSession, data_dir: str, stop_after: str | No
     return out
 
 
+def rate_season_folder(
+    spark: SparkSession,
+    folder: str,
+    database: str = "default",
+    first_year: int = 0,
+    last_year: int = 9999,
+    categories=BASKETBALL_CATEGORIES,
+) -> DataFrame:
+    """Rate a folder of season CSV files into tables of a database; return the rated rows.
+
+    Only seasons from ``first_year`` to ``last_year`` count, as if there were no
+    others. Replaces the tables ``player``, ``age_trend``, ``exp_trend`` and
+    ``rejects`` of the database, which is created if absent.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    lines = read_season_lines(spark, folder).filter(F.col("year").between(first_year, last_year))
+    staged = write_intermediate(cleaning.stage_lines(lines), "season-folder")
+    write_table(cleaning.reject_lines(staged), f"{database}.{REJECTS_TABLE}")
+    parsed = materialize(cleaning.parse_lines(staged))
+    write_table(scoring.rate_seasons(parsed, categories), f"{database}.{PLAYER_TABLE}")
+    rated = spark.table(f"{database}.{PLAYER_TABLE}")
+    trend = careers.trends(careers.career_deltas(rated))
+    write_trend_tables(trend, f"{database}.{AGE_TREND_TABLE}", f"{database}.{EXP_TREND_TABLE}")
+    return rated.drop("line_id")
+
+
 MERGED_TABLE = "staged_lines_merged"
 APPLIED_TABLE = "staged_lines_applied"
 

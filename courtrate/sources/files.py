@@ -39,6 +39,22 @@ def read_raw_lines(spark: SparkSession, folder: str, pattern: str = SEASON_FILE_
     return lines.select("file_name", "delivered_at", "size_bytes", (F.col("pos") + 1).alias("line_no"), "line")
 
 
+def read_season_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text lines of all season files below a folder: ``line_id, league, year, line``.
+
+    Large files are split over tasks, so ``line_id`` only tells lines of one read
+    apart; store the result before it is used twice.
+    """
+    lines = spark.read.option("pathGlobFilter", SEASON_FILE_GLOB).option("recursiveFileLookup", True).text(folder)
+    name = F.col("_metadata.file_name")
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_extract(name, _NAME, 1).alias("league"),
+        F.regexp_extract(name, _NAME, 2).cast("int").alias("year"),
+        F.col("value").alias("line"),
+    )
+
+
 def landing_from_files(spark: SparkSession, folder: str, pattern: str = SEASON_FILE_GLOB) -> Landing:
     """Landing tables built from a folder of raw season files.
 
