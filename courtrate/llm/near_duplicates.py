@@ -13,7 +13,9 @@ shingles reaches a threshold; groups are the connected components of the links.
    pairs. Those are confirmed on the full sets and merged into groups. Then all
    remaining candidate pairs between different groups are confirmed as well, so
    that a bucket of n similar documents needs about n comparisons of full sets
-   instead of n * n / 2, and no link between groups is lost.
+   instead of n * n / 2, and no link between groups is lost. Buckets that hold
+   several groups get longer sketches for this, which tell pairs just below the
+   threshold from links.
 
 At the default settings a pair at similarity 0.8 shares no band with a
 probability of 0.00005, and one at 0.85 with 0.0000005. Texts shorter than a
@@ -41,8 +43,10 @@ PERCENT = 80
 BANDS = 25
 BAND_ROWS = 5
 SAMPLES = 256
-SKETCH_BITS = 1024
-# Three to four standard deviations of a similarity estimated from the sketches.
+# Samples behind the sketches that compare different groups.
+FINE_SAMPLES = 1024
+BITS_PER_SAMPLE = 4
+# Three to four standard deviations of a similarity estimated from SAMPLES samples.
 MARGIN = 0.08
 # Members of a bucket that are compared in one step; larger buckets are cut into blocks.
 BLOCK = 2048
@@ -62,17 +66,18 @@ def shingle_set(text: Column, n: int) -> Column:
 class MinHasher:
     """Samples, band keys and odd sketches for many sets of 64-bit hashes at once."""
 
-    def __init__(self, seed: int = 7):
+    def __init__(self, samples: int = SAMPLES, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.factors = rng.integers(1, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
-        self.masks = rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
-        self.bits = rng.integers(0, 1 << 32, (2, SAMPLES), dtype=np.uint32) | np.uint32(1)
+        self.size = samples * BITS_PER_SAMPLE
+        self.factors = rng.integers(1, 1 << 32, samples, dtype=np.uint32) | np.uint32(1)
+        self.masks = rng.integers(0, 1 << 32, samples, dtype=np.uint32)
+        self.bits = rng.integers(0, 1 << 32, (2, samples), dtype=np.uint32) | np.uint32(1)
 
     def samples(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The smallest hash of every set under each hash function; sets are not empty."""
         x = (values.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
-        out = np.empty((len(starts), SAMPLES), np.uint32)
-        for i in range(SAMPLES):
+        out = np.empty((len(starts), len(self.masks)), np.uint32)
+        for i in range(len(self.masks)):
             out[:, i] = np.minimum.reduceat((x ^ self.masks[i]) * self.factors[i], starts)
         return out
 
@@ -87,10 +92,10 @@ class MinHasher:
     def sketches(self, samples: np.ndarray) -> np.ndarray:
         """Flip one bit per sample; a bit hit twice is clear again."""
         at = ((samples * self.bits[0]) ^ self.bits[1]) * np.uint32(0x85EBCA6B)
-        at = (at >> np.uint32(32 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
-        at += np.arange(len(samples))[:, None] * SKETCH_BITS
-        hits = np.bincount(at.ravel(), minlength=len(samples) * SKETCH_BITS).astype(np.uint8) & 1
-        return np.packbits(hits.reshape(len(samples), SKETCH_BITS), axis=1).view(np.int64)
+        at = (at >> np.uint32(32 - self.size.bit_length() + 1)).astype(np.int64)
+        at += np.arange(len(samples))[:, None] * self.size
+        hits = np.bincount(at.ravel(), minlength=len(samples) * self.size).astype(np.uint8) & 1
+        return np.packbits(hits.reshape(len(samples), self.size), axis=1).view(np.int64)
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -102,20 +107,20 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return table.column(column).combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
-def add_signatures(sets: DataFrame) -> DataFrame:
+def add_signatures(sets: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Replace the column ``shingles``, never empty, by ``bands`` and ``sketch``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = MinHasher()
+        hasher = MinHasher(samples)
         for whole in batches:
             for first in range(0, whole.num_rows, 512):
                 batch = whole.slice(first, 512)
                 shingles = batch.column("shingles")
                 starts = shingles.offsets.to_numpy()[:-1].astype(np.int64)
-                samples = hasher.samples(shingles.flatten().to_numpy(), starts - starts[0])
+                drawn = hasher.samples(shingles.flatten().to_numpy(), starts - starts[0])
                 others = [batch.column(c) for c in names]
                 yield pa.RecordBatch.from_arrays(
-                    [*others, _lists(hasher.bands(samples)), _lists(hasher.sketches(samples))],
+                    [*others, _lists(hasher.bands(drawn)), _lists(hasher.sketches(drawn))],
                     names=[*names, "bands", "sketch"],
                 )
 
@@ -125,10 +130,10 @@ def add_signatures(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(sign, schema)
 
 
-def largest_distance(similarity: float) -> int:
+def largest_distance(similarity: float, samples: int = SAMPLES) -> int:
     """The most differing sketch bits at which a pair may have the similarity."""
-    least = max(similarity - MARGIN, 0.0)
-    return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - least) / SKETCH_BITS))) + 1
+    least = max(similarity - MARGIN * (SAMPLES / samples) ** 0.5, 0.0)
+    return int(samples * BITS_PER_SAMPLE / 2 * (1 - np.exp(-4 * (1 - least) / BITS_PER_SAMPLE))) + 1
 
 
 def spanning_pairs(sketches: np.ndarray, limit: int) -> list[tuple[int, int]]:
@@ -168,7 +173,7 @@ def candidate_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` from the ``bucket, members, id, sketch`` rows of shared buckets.
 
     With a column ``component`` they are all close pairs of different components,
-    without it a spanning forest of each bucket. A bucket of more than ``BLOCK``
+    by sketches of ``FINE_SAMPLES``; without it a spanning forest of each bucket. A bucket of more than ``BLOCK``
     members is cut into blocks, and every two blocks are compared in a step of
     their own.
     """
@@ -179,7 +184,7 @@ def candidate_pairs(members: DataFrame, similarity: float) -> DataFrame:
     step = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     columns = ["step", "id", "sketch"] + ["component", "bands", "bucket"] * crossing
     dealt = dealt.withColumn("step", step).select(columns).repartition("step").sortWithinPartitions("step", "id")
-    limit = largest_distance(similarity)
+    limit = largest_distance(similarity, FINE_SAMPLES if crossing else SAMPLES)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_steps(batches):
@@ -235,6 +240,16 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def mixed_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with sketches of ``FINE_SAMPLES``."""
+    spread = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = stored(
+        members.drop("sketch").join(spread.filter("low < high").select("bucket"), "bucket"), "mixed-buckets"
+    )
+    compared = sets.filter(F.size("shingles") > 0).join(mixed.select("id").distinct(), "id", "left_semi")
+    return mixed.join(add_signatures(compared, FINE_SAMPLES).select("id", "sketch"), "id")
+
+
 def find_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Per document row: ``doc_id, n_shingles, component_id, kept``.
 
@@ -273,7 +288,7 @@ def find_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int =
     links = stored(confirmed(candidate_pairs(members, percent / 100), sets, percent), "near-links")
     groups = connected_components(links)
     labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = confirmed(candidate_pairs(labelled, percent / 100), sets, percent)
+    more = confirmed(candidate_pairs(mixed_buckets(labelled, sets), percent / 100), sets, percent)
     groups = connected_components(links.union(more))
 
     labels = stored(
