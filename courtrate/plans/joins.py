@@ -1,30 +1,20 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers, and intermediates that several passes read."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a per-key statistics table may have to be broadcast.
-# Per-season tables hold one narrow row per season, so this is far above any
-# real league history; beyond it the join is a shuffle join, and adaptive
-# execution splits skewed partitions of the large side.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a per-key table to a large one, which is shuffled only if the table is too big to broadcast.
 
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a per-key table to a large one, broadcasting it only when it is proven small.
-
-    The small side is persisted and counted first (it is an aggregate, so the
-    count is cheap and the persisted rows are reused by the join).  At or below
-    ``max_rows`` rows it is broadcast; above, Spark plans a shuffle join.
+    The small side is persisted and computed first. Spark then knows its size in
+    bytes and broadcasts it up to ``spark.sql.autoBroadcastJoinThreshold``.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.count()
-    side = F.broadcast(small) if rows <= max_rows else small
-    return large.join(side, on=on, how=how)
+    small.count()
+    return large.join(small, on=on, how=how)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
