@@ -1,12 +1,14 @@
 """Find license notices in documents by an exact set-similarity join.
 
-Every line of a text is a block. A block matches a notice when it holds at
-least ``CONTAINMENT`` of the notice's distinct words. All such pairs are found:
+A text matches a notice when some run of its words, at most ``SPREAD`` times as
+long as the notice, holds at least ``CONTAINMENT`` of the notice's distinct
+words. Runs go on over line breaks, as notices are often wrapped. All such
+matches are found:
 
+- Texts are cut into overlapping blocks, so that every run lies within one.
 - Words are ranked by how many documents hold them, rarest first. A block that
   misses no more than the allowed number of words must hold one of a notice's
   rarest few, its *prefix*. Only such pairs are compared.
-- Blocks with fewer of the notices' words than a match needs are left out.
 - The positions of the shared prefix word bound how many words can still agree.
 
 Besides the notices, fixed phrases are counted wherever their words stand in a
@@ -21,9 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtrate.llm.tables import stored
-from courtrate.llm.text import ALPHANUMERIC, lower_ascii, run_at, starts, words
+from courtrate.llm.text import ALPHANUMERIC, let, lower_ascii, run_at, starts, words
 
 CONTAINMENT = 0.9
+# Room for words between those of a notice, such as names and years.
+SPREAD = 2
 
 PHRASES = {
     "mit license": "mit",
@@ -66,42 +70,56 @@ def phrase_places(items: Column, phrase: str) -> Column:
     )
 
 
+def word_blocks(items: Column, longest: int) -> Column:
+    """Blocks of neighbouring words that hold every run of up to ``longest`` words."""
+    last = F.greatest(F.ceil(F.size(items) / longest).cast("int") - 2, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * longest + 1, 2 * longest))
+
+
 def match_notices(
     docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """Per document and label with a match: ``doc_id, label, containment``, the best of its lines."""
+    """Per document and label with a match: ``doc_id, label, containment``, the best of its runs of words."""
     spark: SparkSession = docs.sparkSession
-    templates = spark.createDataFrame(
-        [(i, label, text) for i, (label, text) in enumerate(notices)], "template int, label string, text string"
-    ).select("template", "label", F.explode(F.array_distinct(license_words(F.col("text")))).alias("word"))
-    vocabulary = F.array(*[F.lit(r.word) for r in templates.select("word").distinct().orderBy("word").collect()])
+    templates = spark.createDataFrame(notices, "label string, text string").select(
+        "label", license_words(F.col("text")).alias("words")
+    ).collect()
+    vocabulary = sorted({w for t in templates for w in t.words})
 
     # How many documents hold each word of the notices; other words never match.
-    held = docs.select(F.explode(F.array_intersect(license_words(F.col("text")), vocabulary)).alias("word"))
+    known = F.array(*[F.lit(w) for w in vocabulary])
+    held = docs.select(F.explode(F.array_intersect(license_words(F.col("text")), known)).alias("word"))
     counts = {r.word: r["count"] for r in held.groupBy("word").count().collect()}
-    sizes: dict[int, list[str]] = {}
-    for r in templates.collect():
-        sizes.setdefault(r.template, []).append(r.word)
+    vocabulary.sort(key=lambda w: (counts.get(w, 0), w))
     rows = []
-    for template, held_words in sizes.items():
-        ranked = sorted(held_words, key=lambda w: (counts.get(w, 0), w))
+    for label, notice in templates:
+        ranked = [w for w in vocabulary if w in notice]
         needed = math.ceil(containment * len(ranked) - 1e-9)
         for place, word in enumerate(ranked[: len(ranked) - needed + 1]):
-            rows.append((template, notices[template][0], word, place, needed, ranked))
+            rows.append((label, word, place, needed, SPREAD * len(notice), ranked))
     prefixes = spark.createDataFrame(
-        rows, "template int, label string, word string, place int, needed int, ranked array<string>"
+        rows, "label string, word string, place int, needed int, span int, ranked array<string>"
     )
 
-    # The notices' words in each line, rarest first.
-    ranking = F.array(*[F.lit(w) for w in sorted({w for r in rows for w in r[5]}, key=lambda w: (counts.get(w, 0), w))])
-    lines = docs.select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-    blocks = lines.select("doc_id", F.array_intersect(ranking, license_words(F.col("line"))).alias("words"))
+    # Blocks with a prefix word, and the notices' words in them, rarest first.
+    ranking = F.array(*[F.lit(w) for w in vocabulary])
+    rare = F.array(*[F.lit(w) for w in sorted({r[1] for r in rows})])
+    blocks = F.transform(
+        let(license_words(F.col("text")), lambda items: word_blocks(items, max(r[4] for r in rows))),
+        lambda block: F.struct(block.alias("block"), F.array_intersect(ranking, block).alias("words")),
+    )
+    found = docs.select("doc_id", F.explode(F.filter(blocks, lambda b: F.arrays_overlap(b.words, rare))).alias("b"))
+    pairs = found.select("doc_id", "b.*", F.explode(F.array_intersect("b.words", rare)).alias("word"))
     # The notices are a short fixed list. Words behind the shared one bound what can still agree.
-    pairs = blocks.filter(F.size("words") >= min(r[4] for r in rows)).select("doc_id", "words", F.posexplode("words"))
-    close = pairs.join(F.broadcast(prefixes), F.col("col") == F.col("word")).filter(
-        F.least(F.size("words") - F.col("pos"), F.size("ranked") - F.col("place")) >= F.col("needed")
+    behind = F.size("words") - F.array_position("words", F.col("word")) + 1
+    close = pairs.join(F.broadcast(prefixes), "word").filter(
+        (F.least(behind, F.size("ranked") - F.col("place")) >= F.col("needed"))
+        & (F.size(F.array_intersect("words", "ranked")) >= F.col("needed"))
+    )
+    runs = F.sequence(F.lit(0), F.greatest(F.size("block") - F.col("span"), F.lit(0)))
+    shared = F.array_max(
+        F.transform(runs, lambda i: F.size(F.array_intersect(F.slice("block", i + 1, F.col("span")), "ranked")))
     )
-    shared = F.size(F.array_intersect("words", "ranked"))
     return (
         close.withColumn("shared", shared)
         .filter("shared >= needed")

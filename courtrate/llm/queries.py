@@ -129,7 +129,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document, and their labels.
 
     ``score`` is 1 where a phrase stands in the text, else the best containment
-    of a notice in one of its lines.
+    of a notice in it.
     """
     found = licenses.scan_licenses(read_table(spark, folder, "documents"))
     labels = F.array_union("phrase_labels", F.transform("notices", lambda n: n.label))
