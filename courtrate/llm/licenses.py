@@ -48,7 +48,7 @@ NOTICES = [
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights"),
-    ("all-rights-reserved", "Copyright. All rights reserved"),
+    ("all-rights-reserved", "All rights reserved"),
 ]
 
 
