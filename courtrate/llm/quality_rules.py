@@ -2,7 +2,8 @@
 
 The likelihood ratio compares two multinomials over hashed word 1- and 2-grams:
 one of trusted documents, one of the whole corpus. A document's score is the
-mean log ratio of its n-grams, so its length does not matter. Texts without
+mean log ratio of its n-grams, so its length does not matter. The least score to
+keep a document follows from the scores of all trusted documents. Texts without
 words, and null texts, have no score and fail the rules.
 """
 
@@ -13,12 +14,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtrate.llm.tables import stored
 from courtrate.llm.text import WHITESPACE, let, ngram_hashes, words
 
 BUCKETS = 1 << 14
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_SCORE = -0.1
+# The share of trusted documents that counts as outliers when the least score is set.
+OUTLIERS = 0.001
 
 
 def repeated_words(items: Column, n: int = 3) -> Column:
@@ -97,13 +100,24 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKET
     return ratios
 
 
-def judge_quality(
-    docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE, buckets: int = BUCKETS
-) -> DataFrame:
+def least_score(judged: DataFrame, trusted: DataFrame) -> float:
+    """The score a document needs, from all trusted documents that break no rule.
+
+    It lies as far below their lowest scores, without ``OUTLIERS``, as those lie
+    below the median: unseen good documents may score lower than trusted ones.
+    Without trusted documents every score is enough.
+    """
+    marks = trusted.select("doc_id").distinct().hint("merge")
+    scores = judged.filter("NOT base_failed").select("doc_id", "score").join(marks, "doc_id", "left_semi")
+    found = scores.agg(F.percentile_approx("score", [OUTLIERS, 0.5], 100_000).alias("at")).first()["at"]
+    return 2 * found[0] - found[1] if found else -math.inf
+
+
+def judge_quality(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Per document: ``doc_id``, the rule counts, ``base_failed``, ``score`` and ``kept``.
 
-    A document is kept when it breaks no rule and its score is at least
-    ``min_score``. Every input row gives one row.
+    A document is kept when it breaks no rule and reaches the ``least_score``.
+    Every input row gives one row.
     """
     ratios = likelihood_ratios(docs, trusted, buckets)
     # One constant of a fixed number of values, folded into the plan once.
@@ -114,9 +128,11 @@ def judge_quality(
             F.aggregate(grams, F.lit(0.0), lambda total, b: total + F.get(model, b)), F.size(grams)
         ),
     )
-    return (
+    judged = stored(
         rule_counts(docs.select("doc_id", "text"))
         .withColumns({"base_failed": breaks_rules(), "score": score})
-        .withColumn("kept", ~F.col("base_failed") & (F.coalesce("score", F.lit(float("-inf"))) >= min_score))
-        .drop("text", "words")
+        .drop("text", "words"),
+        "quality-scores",
     )
+    enough = F.coalesce(F.col("score") >= least_score(judged, trusted), F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & enough)
