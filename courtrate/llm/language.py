@@ -25,6 +25,8 @@ HIDDEN = 8
 # Labelled documents to learn from, at most, for each language, and characters of each.
 SAMPLE = 1500
 EXCERPT = 256
+# Hash ranges of each language that are ranked on their own before the whole language.
+RANGES = 64
 STEPS = 300
 BATCH = 256
 RATE = 0.02
@@ -151,6 +153,18 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
     return model
 
 
+def first_excerpts(excerpts: DataFrame, sample: int) -> DataFrame:
+    """The first ``sample`` rows of each language by ``draw``.
+
+    Each hash range keeps its own first rows, so that no task ranks all documents
+    of a language.
+    """
+    for keys in (["lang", F.pmod("draw", F.lit(RANGES))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "excerpt"))
+        excerpts = excerpts.withColumn("place", place).filter(F.col("place") <= sample).drop("place")
+    return excerpts
+
+
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE, seed: int = 0) -> LanguageModel | None:
     """Train on ``doc_id, text, lang``: an excerpt of up to ``sample`` documents for each language."""
     draw = F.xxhash64(F.lit(seed), "doc_id")
@@ -158,8 +172,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE, seed: int = 0) ->
     excerpts = labelled.filter("lang IS NOT NULL AND text RLIKE '[^ ]'").select(
         "lang", draw.alias("draw"), F.substring("text", F.pmod(draw, room) + 1, F.lit(EXCERPT)).alias("excerpt")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    rows = excerpts.withColumn("place", place).filter(F.col("place") <= sample).orderBy("lang", "draw", "excerpt").collect()
+    rows = first_excerpts(excerpts, sample).orderBy("lang", "draw", "excerpt").collect()
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
