@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtrate.llm import (
     contamination,
+    fingerprints,
     language,
     licenses,
     mixing,
@@ -22,8 +23,10 @@ from courtrate.llm import (
     repeats,
     sharding,
     token_files,
+    whitening,
 )
 from courtrate.llm.tables import read_table, scratch_path, stored
+from courtrate.llm.vectors import is_finite
 
 SHARDS = 24
 
@@ -91,6 +94,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("n_shingles", F.col("n_shingles").cast("bigint"))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints of 3-word shingles differ in at most three bits."""
+    found = fingerprints.group_by_fingerprint(read_table(spark, folder, "documents"), shingle=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of documents that mixes all sources, one row per document and pass.
 
@@ -171,3 +180,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 leading components of the distinct ones, one row per component.
+
+    Components are taken in steps of 1/64 above a million, so that all are positive
+    whole numbers.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    rows = read_table(spark, folder, "embeddings").filter(is_finite(F.col("embedding")))
+    return whitening.whiten(rows.select("vec_id", steps.alias("vector")))
