@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtrate.plans.joins import write_intermediate
+
 # Groups per unit of a ranked value. Rating totals lie between -9 and 9.
 BINS_PER_UNIT = 1000
 
@@ -110,3 +112,24 @@ def running_in_order(df: DataFrame, keys, groups, order, sum_col: str, avg_col:
         )
         .drop("_at", "_sum", "_recent", "_rows_before", "_sum_before", "_tails", "_known")
     )
+
+
+def rank_from_top(df: DataFrame, keys, value: str) -> DataFrame:
+    """Add ``rank``: one more than the rows of the key with a larger value. Equal values share it.
+
+    Values may have any range: Spark samples them and cuts them into ranges of
+    similar size, so even the rows of a single key are ranked by many tasks.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    ranges = counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id())
+    ranges = write_intermediate(ranges, "value-ranges")  # read twice, and sampled ranges can differ
+    earlier = (Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*keys, "_range").agg(F.sum("_rows").alias("_rows"))
+    above = sizes.select(
+        *keys, "_range", F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.desc("_range")).rowsBetween(*earlier)).alias("_above")
+    )
+    inside = F.sum("_rows").over(Window.partitionBy(*keys, "_range").orderBy(F.desc(value)).rowsBetween(*earlier))
+    ranked = _attach(ranges.withColumn("_inside", inside), above, [*keys, "_range"])
+    rank = (F.coalesce("_above", F.lit(0)) + F.coalesce("_inside", F.lit(0)) + 1).alias("rank")
+    return _attach(df, ranked.select(*keys, value, rank), [*keys, value])

@@ -128,12 +128,15 @@ def with_experience(parsed: DataFrame) -> DataFrame:
     return joined.withColumn("experience", F.col("age") - F.col("min_age"))
 
 
+def score_without_experience(parsed: DataFrame, categories=BASKETBALL_CATEGORIES) -> DataFrame:
+    """Scoring columns that depend on a row's own season only."""
+    first = first_scores(parsed, season_moments(parsed, categories), categories)
+    return final_scores(first, season_score_extents(first, categories), categories)
+
+
 def score_seasons(parsed: DataFrame, categories=BASKETBALL_CATEGORIES) -> DataFrame:
     """All scoring columns: parsed columns, impacts of rates, z, n, totals, experience."""
-    moments = season_moments(parsed, categories)
-    first = first_scores(parsed, moments, categories)
-    extents = season_score_extents(first, categories)
-    scored = final_scores(first, extents, categories)
+    scored = score_without_experience(parsed, categories)
     return join_small(scored, first_age(parsed), list(PLAYER_KEYS)).withColumn(
         "experience", F.col("age") - F.col("min_age")
     )

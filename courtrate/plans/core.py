@@ -23,7 +23,7 @@ from courtrate.plans.oracle_sql import (
 )
 from courtrate.plans.panel import Panel
 from courtrate.schema import STAGED_COLUMNS, TREND_COLUMNS, rated_columns
-from courtrate.sources.sinks import write_table
+from courtrate.sources.sinks import replace_tables, write_table
 
 STAGED_TABLE = "staged_lines"
 REJECTS_TABLE = "rejects"
@@ -55,8 +55,7 @@ def write_trend_tables(trend: DataFrame, age_table: str, exp_table: str) -> Data
     """Write the 'age' rows and the 'exp' rows of a trend result to their own tables."""
     cols = TREND_KEY + list(TREND_COLUMNS)
     trend = trend.select(*cols)
-    write_table(trend.filter(F.col("axis") == "age"), age_table)
-    write_table(trend.filter(F.col("axis") == "exp"), exp_table)
+    replace_tables({age_table: trend.filter(F.col("axis") == "age"), exp_table: trend.filter(F.col("axis") == "exp")})
     spark = trend.sparkSession
     return spark.table(age_table).unionByName(spark.table(exp_table))
 
@@ -91,8 +90,7 @@ def rate_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     Rejected lines are quarantined in the rejects table by the same run.
     """
     panel = Panel.of(spark, data_dir)
-    write_rejects(panel)
-    write_table(panel.rated, PLAYER_TABLE)
+    replace_tables({REJECTS_TABLE: panel.rejects, PLAYER_TABLE: panel.rated})
     return spark.table(PLAYER_TABLE).select(*rated_columns(panel.categories))
 
 

@@ -30,7 +30,7 @@ from courtrate.plans.panel import landing_fingerprint
 from courtrate.schema import BASKETBALL_CATEGORIES, STAGED_COLUMNS
 from courtrate.session import source_tag, state_path
 from courtrate.sources.files import read_season_lines
-from courtrate.sources.sinks import overwrite_partitions, write_table
+from courtrate.sources.sinks import overwrite_partitions, replace_tables, write_table
 from courtrate.sources.tables import read_landing
 
 
@@ -84,9 +84,10 @@ def rate_stage(spark: SparkSession, data_dir: str) -> None:
     """Rating job: staged table into the rejects table and the rated ``player`` table."""
     staged = spark.table(STAGED_TABLE).select(*STAGED_COLUMNS)
     categories = read_landing(spark, data_dir).categories()
-    write_table(cleaning.reject_lines(staged), REJECTS_TABLE)
     parsed = materialize(cleaning.parse_lines(staged))
-    write_table(scoring.rate_seasons(parsed, categories), PLAYER_TABLE)
+    replace_tables(
+        {REJECTS_TABLE: cleaning.reject_lines(staged), PLAYER_TABLE: scoring.rate_seasons(parsed, categories)}
+    )
 
 
 def trends_stage(spark: SparkSession, data_dir: str) -> None:

@@ -1,12 +1,13 @@
 """Writers: catalog tables, partitioned folders, CSV and plain text.
 
-Every writer replaces its target whole (overwrite mode), so a rerun never
-leaves rows of an earlier run behind, and a failed write leaves no partial
-table in the catalog's committed state.
+Every writer replaces its target whole, so a rerun never leaves rows of an
+earlier run behind. A table changes only after all of its new data is written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +34,43 @@ def cluster_for_partitions(df: DataFrame, partition_by) -> DataFrame:
     return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
-def write_table(df: DataFrame, name: str, partition_by=None, fmt: str = "parquet") -> None:
-    """Create or replace a catalog table stored at its fixed location.
+def current_location(spark: SparkSession, name: str) -> str:
+    """Where the data of a table lies now: a replaced table has a folder of its own."""
+    if spark.catalog.tableExists(name):
+        for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect():
+            return row["data_type"]
+    return table_location(spark, name)
+
+
+def replace_tables(tables: dict[str, DataFrame], partition_by=()) -> None:
+    """Create or replace catalog tables together.
 
-    The explicit location makes the replace work the same whether or not the
-    session's catalog still knows the table from an earlier session.
+    All data is written to new folders first, and only then do the tables point to
+    them. So a stop while writing leaves every table as it was, and a query that
+    reads an old version can finish. Folders of old versions are kept.
     """
-    if partition_by:
-        df = cluster_for_partitions(df, partition_by)
-    w = df.write.mode("overwrite").format(fmt).option("path", table_location(df.sparkSession, name))
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+    written = []
+    for name, df in tables.items():
+        folder = f"{table_location(df.sparkSession, name)}-{uuid.uuid4().hex}"
+        writer = (cluster_for_partitions(df, partition_by) if partition_by else df).write
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
+        written.append((df.sparkSession, name, df.schema, folder))
+    for spark, name, schema, folder in written:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        register_table(spark, name, schema, partition_by, folder)
+
+
+def write_table(df: DataFrame, name: str, partition_by=()) -> None:
+    """Create or replace one catalog table."""
+    replace_tables({name: df}, partition_by)
+
+
+def rewrite_table(df: DataFrame, name: str) -> None:
+    """Rewrite a table at its usual location, where a later session finds it without the catalog.
+
+    For results that a stream computes again after a stop.
+    """
+    df.write.mode("overwrite").option("path", table_location(df.sparkSession, name)).saveAsTable(name)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -81,12 +107,14 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     )
 
 
-def register_table(spark: SparkSession, name: str, schema: T.StructType, partition_by=()) -> None:
-    """Add a table at its location to the catalog, unless it is there."""
+def register_table(
+    spark: SparkSession, name: str, schema: T.StructType, partition_by=(), location: str | None = None
+) -> None:
+    """Add a table at ``location``, or else at its usual one, to the catalog, unless it is there."""
     types = {f.name: f.dataType.simpleString() for f in schema} | {c: PARTITION_TYPES[c] for c in partition_by}
     columns = ", ".join(f"`{c}` {kind}" for c, kind in types.items())
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    location = table_location(spark, name)
+    location = location or table_location(spark, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
@@ -122,7 +150,7 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by, replaced: DataF
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(table_location(spark, name))
+        .parquet(current_location(spark, name))
     )
     register_table(spark, name, df.schema, partition_by)
     spark.catalog.recoverPartitions(name)

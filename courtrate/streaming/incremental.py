@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtrate.operators import careers, cleaning, scoring
+from courtrate.operators import careers, cleaning
+from courtrate.operators.corrections import rerate
 from courtrate.plans.joins import materialize
-from courtrate.schema import PLAYER_KEYS, TREND_COLUMNS, categories_from_table, rated_columns
+from courtrate.schema import TREND_COLUMNS, categories_from_table, rated_columns
 from courtrate.session import source_tag, stream_path
 from courtrate.sources.sinks import ensure_table, overwrite_partitions, table_or_none
 from courtrate.sources.tables import RATING_CATEGORIES, read_table
@@ -24,44 +25,6 @@ from courtrate.streaming.ingest import SEASON, staged_for_seasons
 from courtrate.streaming.sources import delivery_stream, landed_lines
 
 
-def _score_without_experience(parsed: DataFrame, categories) -> DataFrame:
-    moments = scoring.season_moments(parsed, categories)
-    first = scoring.first_scores(parsed, moments, categories)
-    return scoring.final_scores(first, scoring.season_score_extents(first, categories), categories)
-
-
-def rerate(old: DataFrame | None, parsed_seasons: DataFrame, seasons: DataFrame, categories) -> DataFrame:
-    """Rows of every partition a change touches, re-rated where needed.
-
-    ``parsed_seasons`` holds the new parsed rows of the changed ``seasons``.
-    Returns the full new content of the changed seasons plus that of every
-    other season holding a row of an affected player (with new experience).
-    """
-    cols = rated_columns(categories)
-    scored = _score_without_experience(parsed_seasons, categories)
-    if old is None:
-        min_age = scoring.first_age(parsed_seasons)
-        return scored.join(min_age, list(PLAYER_KEYS)).withColumn(
-            "experience", F.col("age") - F.col("min_age")
-        ).select(*cols)
-    others = old.join(seasons, SEASON, "left_anti")
-    affected = (
-        parsed_seasons.select(*PLAYER_KEYS)
-        .unionByName(old.join(seasons, SEASON).select(*PLAYER_KEYS))
-        .distinct()
-    )
-    ages = others.join(affected, list(PLAYER_KEYS)).select(*PLAYER_KEYS, "age").unionByName(
-        parsed_seasons.select(*PLAYER_KEYS, "age")
-    )
-    min_age = ages.groupBy(*PLAYER_KEYS).agg(F.min("age").alias("min_age"))
-    new_rows = scored.join(min_age, list(PLAYER_KEYS)).withColumn("experience", F.col("age") - F.col("min_age"))
-    touched = others.join(affected, list(PLAYER_KEYS)).select(*SEASON).distinct()
-    moved = others.join(touched, SEASON).join(min_age, list(PLAYER_KEYS), "left").withColumn(
-        "experience", F.coalesce(F.col("age") - F.col("min_age"), F.col("experience"))
-    )
-    return new_rows.select(*cols).unionByName(moved.select(*cols))
-
-
 def incremental_rating_refresh(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the player table current as deliveries stream in; return it."""
     tag = source_tag(landing_dir)

@@ -9,7 +9,7 @@ from courtrate.operators import cleaning
 from courtrate.functions.text import is_kept
 from courtrate.operators.deliveries import file_seasons
 from courtrate.session import source_tag, stream_path
-from courtrate.sources.sinks import ensure_table, overwrite_partitions, write_table
+from courtrate.sources.sinks import ensure_table, overwrite_partitions, rewrite_table
 from courtrate.streaming.sources import delivery_stream, landed_lines
 
 
@@ -32,7 +32,7 @@ def delivery_volume_daily(spark: SparkSession, landing_dir: str, max_files_per_t
     result = daily.select(F.col("w.start").alias("window_start"), "deliveries", "bytes", "lines")
     query = (
         result.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _id: write_table(df, table))
+        .foreachBatch(lambda df, _id: rewrite_table(df, table))
         .option("checkpointLocation", stream_path(spark, tag, "volume_daily"))
         .trigger(availableNow=True)
         .start()

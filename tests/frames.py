@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-LANDING_TABLES = ("season_files", "season_lines", "rating_categories")
+LANDING_TABLES = ("season_files", "season_lines", "rating_categories", "file_withdrawals")
 
 
 def data_root() -> str:
