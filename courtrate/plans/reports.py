@@ -615,3 +615,11 @@ SELECT line_id, CAST(neighbor_rank AS INTEGER) AS neighbor_rank, neighbor_line_i
   SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY distance, neighbor_line_id) AS neighbor_rank FROM d)
 WHERE neighbor_rank <= 5
 """
+
+
+def similar_player_seasons_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rated season, five nearly most similar seasons of other players, for leagues of any size."""
+    from courtrate.operators.neighbor_index import similar_player_seasons_scaled as nearly_nearest
+
+    panel = Panel.of(spark, data_dir)
+    return nearly_nearest(panel.rated, categories=panel.categories)
