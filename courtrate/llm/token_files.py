@@ -5,27 +5,39 @@ document id order over all files, row groups and pages have a fixed size, and
 Parquet's page indexes are written, so a reader of some ids or of the metadata
 alone skips the other pages. Ids are delta or dictionary encoded.
 
-A null text is an empty one. Every document ends with ``END``.
+Every row also says how many tokens its part of the files holds before it. So
+the place of a document among all tokens follows from one small row per part,
+and no ids are moved to find it.
+
+A null text is an empty one, and a long one is encoded whole. Every document ends
+with ``END``. Repeated rows are stored as often as they come, those without an id
+first. An empty table gives files without rows. No other column than ``doc_id``
+and ``text`` is read.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from courtrate.llm.tables import stored
+
 END = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-# Distinct pieces whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+# Bytes of text that a task encodes at a time, and of pieces that it remembers before it starts anew.
+SLICE_BYTES = 4 << 20
+REMEMBERED_BYTES = 4 << 20
+PUNCTUATION = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 
 
 class PieceEncoder:
@@ -33,8 +45,8 @@ class PieceEncoder:
 
     Byte-level tokenizers split text into words before they merge bytes, and
     always start a new word at a space that is followed by a character other
-    than white space. So the ids of a text are those of its pieces between such
-    spaces, and pieces repeat a great deal.
+    than white space, and at a mark that follows a letter. So the ids of a text are
+    those of its pieces between such places, and pieces repeat a great deal.
     """
 
     def __init__(self, tokenizer: str):
@@ -43,6 +55,7 @@ class PieceEncoder:
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
+        self.held = 0
         self.ids = np.empty(0, np.int32)
         self.starts = np.zeros(1, np.int64)
 
@@ -53,14 +66,15 @@ class PieceEncoder:
             encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
             ids = [e.ids for e in encoded]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            ends = np.cumsum([len(x) for x in ids]) + self.starts[-1]
+            self.held += sum(map(len, new))
+            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) + self.starts[-1]
             self.starts = np.concatenate([self.starts, ends])
-            self.ids = np.concatenate([self.ids, *[np.array(x, np.int32) for x in ids]])
-        return np.fromiter((self.known[p] for p in pieces), np.int64, len(pieces))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text, each with ``END`` behind it."""
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self.forget()
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -68,7 +82,9 @@ class PieceEncoder:
         # Bytes that begin a visible character in any case: printable ASCII and two-byte letters.
         follows = ((data[1:] > 0x20) & (data[1:] < 0x7F)) | ((data[1:] >= 0xC3) & (data[1:] < 0xE0))
         cut = np.zeros(len(data) + 1, bool)
+        letter = ((data[:-1] | 0x20) >= 0x61) & ((data[:-1] | 0x20) <= 0x7A)
         cut[offsets[0] : len(data) - 1] = ((data[:-1] == 0x20) & follows)[offsets[0] :]
+        cut[offsets[0] + 1 : len(data)] |= (letter & PUNCTUATION[data[1:]])[offsets[0] :]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(
@@ -84,39 +100,42 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(pa.array((bounds + np.arange(len(bounds))).astype(np.int32)), pa.array(ids))
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer: str) -> PieceEncoder:
-    """One encoder for all tasks of a worker process, which keeps what it has learned."""
-    return PieceEncoder(tokenizer)
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``SLICE_BYTES`` of text, at least one row each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, append=-1)) + 1
+    for first, end in zip([0, *ends[:-1]], ends):
+        yield batch.slice(first, end - first)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, delta: bool = False) -> None:
-    """Write ``doc_id, part, n_tokens, ids`` in ascending ``doc_id`` order.
+    """Write ``doc_id, part, before, n_tokens, ids`` in ascending ``doc_id`` order.
 
     ``tokenizer`` is the content of a tokenizer file. ``part`` numbers the ranges
-    of ids that single tasks wrote. With ``delta`` the ids are stored as
+    of ids that single tasks wrote, and ``before`` counts the tokens of the part
+    that come before the document. With ``delta`` the ids are stored as
     differences, otherwise by a dictionary for each column chunk.
     """
     kind = docs.schema["doc_id"].dataType
-    schema = T.StructType().add("doc_id", kind).add("part", T.IntegerType()).add("n_tokens", T.IntegerType())
+    schema = T.StructType().add("doc_id", kind).add("part", T.IntegerType())
+    schema = schema.add("before", T.LongType()).add("n_tokens", T.IntegerType()).add("ids", T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
-        for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
-                ids = encoder.encode(batch.column("text"))
-                sizes = np.diff(ids.offsets.to_numpy())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("part"), pa.array(sizes), ids],
-                    names=["doc_id", "part", "n_tokens", "ids"],
-                )
+        encoder, written = PieceEncoder(tokenizer), 0
+        for batch in (part for whole in batches for part in slices(whole)):
+            ids = encoder.encode(batch.column("text"))
+            ends = ids.offsets.to_numpy().astype(np.int64) + written
+            written = int(ends[-1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("part"), pa.array(ends[:-1]), pa.array(np.diff(ends).astype(np.int32)), ids],
+                names=schema.names,
+            )
 
     # The texts are sorted rather than their ids, which take more space in a shuffle.
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
         ordered.withColumn("part", F.spark_partition_id())
-        .mapInArrow(encode, schema.add("ids", T.ArrayType(T.IntegerType())))
+        .mapInArrow(encode, schema)
         .write.option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.size", PAGE_BYTES)
         .option("parquet.writer.version", "v2")
@@ -125,23 +144,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, delta: bool = False
     )
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, low=None, high=None) -> DataFrame:
     """The stored documents: ``doc_id, start, n_tokens, ids``.
 
-    ``start`` is the number of tokens in all documents before. It is counted from
-    the metadata columns: first over whole parts, then within each part.
+    ``start`` is the number of tokens in all documents before. ``low`` and ``high``
+    bound the document ids, both included; only their pages are read. Ids that are
+    not selected are not read either.
     """
-    stored = spark.read.parquet(path)
-    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
-    offsets = parts.select("part", before.alias("before"))
-    within = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("doc_id", "row")) - F.col("n_tokens")
-    numbered = stored.withColumn("row", F.monotonically_increasing_id())
-    return (
-        numbered.withColumn("within", within)
-        .join(offsets, "part")
-        .select("doc_id", (F.col("before") + F.col("within")).alias("start"), "n_tokens", "ids")
-    )
+    rows = spark.read.parquet(path)
+    totals = rows.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
+    earlier = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = stored(totals.select("part", F.coalesce(earlier, F.lit(0)).alias("earlier")), "token-parts")
+    if low is not None:
+        rows = rows.filter(F.col("doc_id") >= low)
+    if high is not None:
+        rows = rows.filter(F.col("doc_id") <= high)
+    return rows.join(parts, "part").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def ids_checksum(ids: DataFrame) -> DataFrame:
