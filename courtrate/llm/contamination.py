@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtrate.llm.tables import stored
 from courtrate.llm.text import ALPHANUMERIC, let, lower_ascii, ngram_hashes, run_at, starts, words
 
 WINDOW = 10
@@ -86,6 +87,8 @@ def find_contamination(
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("length", "fingerprint")).alias("shared"))
     )
+    # Once stored, Spark knows how few documents these are, and moves only their texts.
+    shared = stored(shared, "shared-windows")
 
     def candidates(length: int) -> Column:
         """Windows of the document whose fingerprint the benchmark shares."""
@@ -110,20 +113,24 @@ def find_contamination(
             ),
         )
 
-    found = F.when(F.col("shared").isNotNull(), F.concat(*[candidates(n) for n in lengths]))
-    windows = texts.join(shared, "doc_id", "left").select(
-        "doc_id", F.size("words").alias("n_words"), F.explode_outer(found).alias("w")
+    windows = texts.join(shared, "doc_id").select(
+        "doc_id", F.explode(F.concat(*[candidates(n) for n in lengths])).alias("w")
     )
-    return (
-        windows.select("doc_id", "n_words", "w.*")
-        .join(known.select("length", "phrase", "items"), ["length", "phrase"], "left")
+    hits = (
+        windows.select("doc_id", "w.*")
+        .join(known.select("length", "phrase", "items"), ["length", "phrase"])
         .groupBy("doc_id")
         .agg(
-            F.max("n_words").alias("n_words"),
-            F.collect_set(F.when(F.col("items").isNotNull(), F.struct("start", "length"))).alias("spans"),
+            F.collect_set(F.struct("start", "length")).alias("spans"),
             F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
         )
     )
+    hits = stored(hits, "benchmark-hits")
+    counts = texts.groupBy("doc_id").agg(F.max(F.size("words")).alias("n_words"))
+    nothing = [F.array().cast(hits.schema[c].dataType) for c in ("spans", "items")]
+    return counts.join(hits, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("spans", nothing[0]).alias("spans"), F.coalesce("items", nothing[1]).alias("items")
+    )
 
 
 def count_covered(spans: Column) -> Column:

@@ -9,6 +9,9 @@ The weights are then realised as a stream of documents. Each source is read in
 passes. Every pass is a new permutation by hash, and the last one stops where
 the source's token budget is used up. The stream is cut into blocks, and each
 block holds every source at its weight.
+
+A null text counts one token, like an empty one. Repeated rows are documents of
+their own and are drawn together. An empty table gives an empty plan.
 """
 
 from __future__ import annotations
@@ -137,15 +140,18 @@ def plan_mix(
 def draw_documents(docs: DataFrame, plan: DataFrame, blocks: int = BLOCKS, seed: int = 0) -> DataFrame:
     """Repeat documents as planned: their columns, then ``mix_pass, mix_order, mix_block``.
 
-    Sorting by ``mix_block`` and ``mix_order`` gives the stream.
+    Sorting by ``mix_block`` and ``mix_order`` gives the stream. Columns of the
+    documents with one of these three names are replaced; all others are kept.
     """
-    plan = plan.select(F.col("source").alias("mix_source"), "passes", "whole", "cut")
-    numbers = F.explode(F.sequence(F.lit(0), F.col("whole")))
-    drawn = docs.join(plan, docs["source"].eqNullSafe(plan["mix_source"])).withColumn("mix_pass", numbers)
+    docs = docs.drop("mix_pass", "mix_order", "mix_block")
+    # All working columns are in one struct, so that they clash with none of the documents' own.
+    plan = plan.select(F.struct("source", "passes", "whole", "cut").alias("_mix_plan"))
+    numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_mix_plan.whole")))
+    drawn = docs.join(plan, F.col("source").eqNullSafe(F.col("_mix_plan.source"))).withColumn("mix_pass", numbers)
     drawn = drawn.withColumn("mix_order", order_in_pass(F.col("mix_pass"), seed))
-    block = F.floor((F.col("mix_pass") + F.col("mix_order")) / F.col("passes") * blocks)
+    block = F.floor((F.col("mix_pass") + F.col("mix_order")) / F.col("_mix_plan.passes") * blocks)
     return (
-        drawn.filter((F.col("mix_pass") < F.col("whole")) | (F.col("mix_order") <= F.col("cut")))
+        drawn.filter((F.col("mix_pass") < F.col("_mix_plan.whole")) | (F.col("mix_order") <= F.col("_mix_plan.cut")))
         .withColumn("mix_block", F.least(block, F.lit(blocks - 1)).cast("int"))
-        .drop("mix_source", "passes", "whole", "cut")
+        .drop("_mix_plan")
     )

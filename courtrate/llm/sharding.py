@@ -78,16 +78,17 @@ def assign_shards(records: DataFrame, slot_map: DataFrame, key: str = "doc_id")
     """Add ``shard`` and ``slot``, the record's gapless position in its shard from 0.
 
     Positions follow the virtual slots and, within them, the key. Each task
-    numbers the records of single virtual slots, never of a whole shard.
+    numbers the records of single virtual slots, never of a whole shard. Columns
+    of the records named ``shard`` or ``slot`` are replaced; all others are kept.
     """
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = slot_map.select(
-        "virtual_slot", "shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")
-    )
+    place = F.struct("shard", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    starts = slot_map.select("virtual_slot", place.alias("_place"))
     within = Window.partitionBy("virtual_slot").orderBy(key)
     return (
-        records.withColumn("slot", F.row_number().over(within))
+        records.drop("shard", "slot")
+        .withColumn("_number", F.row_number().over(within))
         .join(starts, "virtual_slot")
-        .withColumn("slot", F.col("start") + F.col("slot") - 1)
-        .drop("start")
+        .withColumns({"shard": F.col("_place.shard"), "slot": F.col("_place.start") + F.col("_number") - 1})
+        .drop("_place", "_number")
     )
