@@ -34,16 +34,25 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, until the mix has its weights."""
-    return mixing.draw_documents(docs, mixing.plan_mix(docs)).select(docs.columns)
+    whole = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
+    return mixing.draw_documents(whole, mixing.plan_mix(docs)).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's shard and its place there."""
-    records = docs.withColumns(
-        {"size": sharding.record_size(F.col("text")), "virtual_slot": sharding.slot_of(F.col("doc_id"))}
+    """Add each document's ``size``, ``virtual_slot``, ``shard`` and ``slot``, its place there.
+
+    A column that the documents have under one of these names is kept as ``document_<name>``.
+    """
+    records = docs.select(
+        "doc_id",
+        sharding.record_size(F.col("text")).alias("size"),
+        sharding.slot_of(F.col("doc_id")).alias("virtual_slot"),
+        F.struct("*").alias("document"),
     )
     slot_map = stored(sharding.edit_slot_map(sharding.slot_sizes(records), SHARDS), "slot-map")
-    return sharding.assign_shards(records, slot_map)
+    added = ["size", "virtual_slot", "shard", "slot"]
+    kept = [F.col(f"document.`{c}`").alias(f"document_{c}" if c in added else c) for c in docs.columns]
+    return sharding.assign_shards(records, slot_map).select(*kept, *added)
 
 
 STAGES = [
