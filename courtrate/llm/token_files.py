@@ -35,7 +35,7 @@ END = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 # Bytes of text that a task encodes at a time, and of pieces that it remembers before it starts anew.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 REMEMBERED_BYTES = 4 << 20
 PUNCTUATION = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 
