@@ -44,8 +44,8 @@ _RECORD = record_pattern(
 )
 
 
-def stage_lines(current: DataFrame) -> DataFrame:
-    """Clean current lines into staged lines: ``line_id, league, year, line``.
+def stage_lines(current: DataFrame, *also: str) -> DataFrame:
+    """Clean current lines into staged lines: ``line_id, league, year, line``, then the columns ``also`` asked for.
 
     Narrow transformations only, so this fuses with the scan into one stage.
     """
@@ -55,6 +55,7 @@ def stage_lines(current: DataFrame) -> DataFrame:
         "league",
         "year",
         F.concat(F.col("year").cast("string"), F.lit(","), clean_line(F.col("line"))).alias("line"),
+        *also,
     )
 
 

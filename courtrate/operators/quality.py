@@ -25,8 +25,11 @@ def duplicate_lines(current: DataFrame) -> DataFrame:
     return g.filter(F.col("copies") > 1)
 
 
-def file_quality_report(current: DataFrame) -> DataFrame:
-    """Per current file: kinds of lines, parse outcome and the repairs cleaning made."""
+def file_quality_report(files: DataFrame, current: DataFrame) -> DataFrame:
+    """Per current delivery in ``files``: kinds of lines, parse outcome and the repairs cleaning made.
+
+    ``current`` holds their lines. A file without any has zeros.
+    """
     line = F.col("line")
     blank = is_blank(line)
     header = ~blank & is_header(line)
@@ -43,7 +46,7 @@ def file_quality_report(current: DataFrame) -> DataFrame:
                     F.col("line").alias("_raw"), F.col("_staged").alias("line"))
     )
     d = F.col("_data")
-    g = judged.groupBy("file_name", "league", "year").agg(
+    counts = judged.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("int").alias("lines"),
         F.count(F.when(F.col("_blank"), 1)).cast("int").alias("blank_lines"),
         F.count(F.when(F.col("_header"), 1)).cast("int").alias("header_lines"),
@@ -54,6 +57,7 @@ def file_quality_report(current: DataFrame) -> DataFrame:
         F.sum("_filled").cast("int").alias("filled_fields"),
         F.count_distinct(F.when(d, F.col("_raw"))).cast("int").alias("_distinct_data"),
     )
+    g = files.select("file_name", "league", "year").join(counts, "file_name", "left").fillna(0, counts.columns[1:])
     return g.select(
         "file_name", "league", "year", "lines", "blank_lines", "header_lines", "data_lines",
         "accepted", "rejected", "starred_lines", "filled_fields",

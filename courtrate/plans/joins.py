@@ -17,20 +17,6 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> Da
     return large.join(small, on=on, how=how)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than the cluster's cores one partition per core.
-
-    A small table stored as a single Parquet row group scans as one task, and
-    every narrow step after it would stay on one core.  Large inputs already
-    scan as many splits and pass through unchanged, so no shuffle is added at
-    scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def write_intermediate(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate as Parquet in the shared checkpoint folder and read it back.
 

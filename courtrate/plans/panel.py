@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtrate.operators import careers, cleaning, deliveries, scoring
-from courtrate.plans.joins import keep, spread_small_input, write_intermediate
+from courtrate.plans.joins import keep, write_intermediate
 from courtrate.schema import rated_columns
 from courtrate.sources.tables import Landing, read_landing
 
@@ -75,7 +75,7 @@ class Panel:
     @cached_property
     def current(self) -> DataFrame:
         """Lines of each file's current delivery, with file name and year."""
-        return deliveries.current_lines(self.landing.files, spread_small_input(self.landing.lines))
+        return deliveries.current_lines(self.landing.files, self.landing.lines)
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -25,7 +25,7 @@ from courtrate.plans.core import (
     STAGED_TABLE,
     write_trend_tables,
 )
-from courtrate.plans.joins import materialize, spread_small_input, write_intermediate
+from courtrate.plans.joins import materialize, write_intermediate
 from courtrate.plans.panel import landing_fingerprint
 from courtrate.schema import BASKETBALL_CATEGORIES, STAGED_COLUMNS
 from courtrate.session import source_tag, state_path
@@ -76,7 +76,7 @@ class StageLog:
 def clean_stage(spark: SparkSession, data_dir: str) -> None:
     """Clean job: current content of every file into the staged table, partitioned by league and year."""
     landing = read_landing(spark, data_dir, with_categories=False)
-    current = deliveries.current_lines(landing.files, spread_small_input(landing.lines))
+    current = deliveries.current_lines(landing.files, landing.lines)
     write_table(cleaning.stage_lines(current), STAGED_TABLE, partition_by=["league", "year"])
 
 
@@ -167,6 +167,8 @@ def rate_season_folder(
 
 MERGED_TABLE = "staged_lines_merged"
 APPLIED_TABLE = "staged_lines_applied"
+# Every file has a partition of its own, so its siblings of the season keep their data files.
+FILE = ["league", "year", "file_name"]
 
 
 def _identical_contents(lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -187,7 +189,7 @@ def _identical_contents(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each file's newest delivery into the staged lines and report what changed per file.
 
-    Seasons whose files did not change keep their partitions untouched; a
+    Files that did not change keep their partitions untouched; a
     re-delivery identical to the applied one only updates the applied-state
     table.  A different source, or no earlier state, rewrites everything.
     """
@@ -203,8 +205,8 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     except AnalysisException:
         applied, fresh = None, True
     if fresh:
-        staged = cleaning.stage_lines(deliveries.current_lines(files, spread_small_input(lines)))
-        write_table(staged, MERGED_TABLE, partition_by=["league", "year"])
+        staged = cleaning.stage_lines(deliveries.current_lines(files, lines), "file_name")
+        write_table(staged, MERGED_TABLE, partition_by=FILE)
     else:
         prior = applied.select("file_name", F.col("delivery_id").alias("previous_delivery_id"))
         moved = current.join(prior, "file_name", "left").filter(
@@ -212,12 +214,12 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         pairs = moved.filter(F.col("previous_delivery_id").isNotNull()).select("delivery_id", "previous_delivery_id")
         same = _identical_contents(lines, pairs).filter("identical").select("delivery_id")
-        changed = moved.join(same, "delivery_id", "left_anti")
-        seasons = changed.select("league", "year").distinct()
-        season_files = current.join(seasons, ["league", "year"]).select("delivery_id", "file_name", "year")
-        current_lines = lines.select("line_id", "delivery_id", "league", "line_no", "line").join(season_files, "delivery_id")
-        staged = materialize(cleaning.stage_lines(current_lines))
-        overwrite_partitions(staged, MERGED_TABLE, ["league", "year"], replaced=seasons)
+        changed = materialize(moved.join(same, "delivery_id", "left_anti"))
+        new_lines = lines.select("line_id", "delivery_id", "league", "line_no", "line").join(
+            changed.select("delivery_id", "file_name", "year"), "delivery_id"
+        )
+        staged = materialize(cleaning.stage_lines(new_lines, "file_name"))
+        overwrite_partitions(staged, MERGED_TABLE, FILE, replaced=changed)
     state = materialize(current.withColumn("source", F.lit(tag)))
     write_table(state, APPLIED_TABLE)
     return report

@@ -549,7 +549,8 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.league = e.league AND s.year = e.year)
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current file: counts of kinds of lines and of the repairs cleaning made."""
-    return quality.file_quality_report(Panel.of(spark, data_dir).current)
+    panel = Panel.of(spark, data_dir)
+    return quality.file_quality_report(deliveries.current_deliveries(panel.landing.files), panel.current)
 
 
 FILE_QUALITY_REPORT_SQL = with_ctes(
@@ -565,7 +566,7 @@ dl AS (SELECT *, """ + STAGE_EXPR + """ AS line,
 """,
     judged_cte("jd", "dl"),
 ) + """
-SELECT k.file_name, k.league, k.year, CAST(count(*) AS INTEGER) AS lines,
+SELECT c.file_name, c.league, c.year, CAST(count(raw) AS INTEGER) AS lines,
   CAST(count(*) FILTER (WHERE blank) AS INTEGER) AS blank_lines,
   CAST(count(*) FILTER (WHERE header) AS INTEGER) AS header_lines,
   CAST(count(*) FILTER (WHERE NOT blank AND NOT header) AS INTEGER) AS data_lines,
@@ -574,13 +575,13 @@ SELECT k.file_name, k.league, k.year, CAST(count(*) AS INTEGER) AS lines,
   CAST(coalesce(any_value(q.starred), 0) AS INTEGER) AS starred_lines,
   CAST(coalesce(any_value(q.filled), 0) AS INTEGER) AS filled_fields,
   CAST(coalesce(any_value(q.repeated), 0) AS INTEGER) AS repeated_lines
-FROM k LEFT JOIN (
+FROM cur c LEFT JOIN k USING (file_name) LEFT JOIN (
   SELECT file_name, count(*) FILTER (WHERE bad IS NULL) AS accepted, count(*) FILTER (WHERE bad IS NOT NULL) AS rejected,
     count(*) FILTER (WHERE contains(raw, '*')) AS starred,
     sum(len(list_filter(parts[2:len(parts) - 1], lambda x: x = ''))) AS filled,
     count(*) - count(DISTINCT raw) AS repeated
   FROM jd GROUP BY file_name) q USING (file_name)
-GROUP BY k.file_name, k.league, k.year
+GROUP BY c.file_name, c.league, c.year
 """
 
 

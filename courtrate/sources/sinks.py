@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 
 # Types of the columns that tables are partitioned by. Folder names alone would turn league 007 into 7.
-PARTITION_TYPES = {"league": "string", "year": "int", "batch_id": "bigint"}
+PARTITION_TYPES = {"league": "string", "year": "int", "file_name": "string", "batch_id": "bigint"}
 
 
 def table_location(spark: SparkSession, name: str) -> str:

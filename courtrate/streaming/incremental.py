@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtrate.operators import careers, cleaning
 from courtrate.operators.corrections import rerate
+from courtrate.plans.core import AGE_TREND_TABLE, EXP_TREND_TABLE, PLAYER_TABLE, REJECTS_TABLE
 from courtrate.plans.joins import materialize
 from courtrate.schema import TREND_COLUMNS, categories_from_table, rated_columns
 from courtrate.session import source_tag, stream_path
@@ -25,11 +26,20 @@ from courtrate.streaming.ingest import SEASON, staged_for_seasons
 from courtrate.streaming.sources import delivery_stream, landed_lines
 
 
-def incremental_rating_refresh(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the player table current as deliveries stream in; return it."""
-    tag = source_tag(landing_dir)
-    player_table = f"player_stream_{tag}"
-    rejects_table = f"rejects_player_stream_{tag}"
+def live_database(spark: SparkSession, landing_dir: str, database: str | None) -> str:
+    """The database whose tables the stream keeps current; by default every landing folder has one."""
+    name = database or f"live_{source_tag(landing_dir)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    return name
+
+
+def incremental_rating_refresh(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, database: str | None = None
+) -> DataFrame:
+    """Keep tables ``player`` and ``rejects`` of a database current as deliveries stream in; return the first."""
+    database = live_database(spark, landing_dir, database)
+    tag = f"{source_tag(landing_dir)}-{database}"
+    player_table, rejects_table = f"{database}.{PLAYER_TABLE}", f"{database}.{REJECTS_TABLE}"
     records = stream_path(spark, tag, "player_applied")
     changes_path = stream_path(spark, tag, "player_changes")
     categories = categories_from_table(read_table(spark, landing_dir, RATING_CATEGORIES))
@@ -76,12 +86,15 @@ def scoring_schema(spark: SparkSession, categories):
     return T.StructType(fields)
 
 
-def incremental_career_refresh(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep age and experience trend tables current from the player table's change feed."""
-    incremental_rating_refresh(spark, landing_dir, max_files_per_trigger)
-    tag = source_tag(landing_dir)
-    player_table = f"player_stream_{tag}"
-    age_table, exp_table = f"age_trend_stream_{tag}", f"exp_trend_stream_{tag}"
+def incremental_career_refresh(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, database: str | None = None
+) -> DataFrame:
+    """Keep tables ``age_trend`` and ``exp_trend`` current from the changes of the same database's table ``player``."""
+    incremental_rating_refresh(spark, landing_dir, max_files_per_trigger, database)
+    database = live_database(spark, landing_dir, database)
+    tag = f"{source_tag(landing_dir)}-{database}"
+    player_table = f"{database}.{PLAYER_TABLE}"
+    age_table, exp_table = f"{database}.{AGE_TREND_TABLE}", f"{database}.{EXP_TREND_TABLE}"
     changes_path = stream_path(spark, tag, "player_changes")
     cols = ["league", "axis", "ageOrExp"] + list(TREND_COLUMNS)
 

@@ -8,7 +8,7 @@ import pytest
 
 import frames
 import landing
-from courtrate.plans import core, refresh
+from courtrate.plans import core, refresh, reports
 from courtrate.streaming import incremental, ingest, state
 from test_golden import SEASONS
 
@@ -83,3 +83,49 @@ def test_season_folder_rates_a_range_into_its_own_database(spark, tmp_path):
     same = core.rate_player_seasons(spark, str(tmp_path / "landing")).drop("line_id")
     pairs = zip(same.sort("name", "year").collect(), late.sort("name", "year").collect(), strict=True)
     assert all(frames.close(tuple(a), tuple(b)) for a, b in pairs)
+
+
+def test_leagues_are_named_by_their_folder(spark, tmp_path):
+    (tmp_path / "A_1999_B").mkdir()
+    text = "\n".join(["", landing.RAW_HEADER, *SEASONS[1981]])
+    (tmp_path / "A_1999_B" / "leagues_A_1999_B_2001_per_game_per_game.csv").write_text(text)
+    (tmp_path / "leagues_GLD_1981_per_game_per_game.csv").write_text(text)
+    rated = refresh.rate_season_folder(spark, str(tmp_path), "odd_names")
+    assert {(r.league, r.year) for r in rated.collect()} == {("A_1999_B", 2001), ("GLD", 1981)}
+
+
+def test_files_without_lines_are_reported(spark, tmp_path):
+    folder = str(tmp_path)
+    landing.write_league(folder, SEASONS, extra_files=[("leagues_GLD_1990_per_game_per_game.csv", "2020-02-01T00:00:00", [])])
+    report = {r.year: r for r in reports.file_quality_report(spark, folder).collect()}
+    assert (report[1990].lines, report[1990].accepted, report[1990].repeated_lines) == (0, 0, 0)
+    assert report[1981].accepted == 3
+    frames.assert_same(
+        reports.file_quality_report(spark, folder), frames.duck_result(reports.FILE_QUALITY_REPORT_SQL, folder), key=["file_name"]
+    )
+
+
+def test_a_changed_file_leaves_its_siblings_alone(spark, tmp_path):
+    """The season 1981 comes in two files, and the second is corrected."""
+    folder, second = str(tmp_path), "leagues_GLD_1981_per_game_per_game_2.csv"
+    first_half = {1980: SEASONS[1980], 1981: SEASONS[1981][:2]}
+    rest = (second, "2020-02-01T00:00:00", SEASONS[1981][2:])
+    landing.write_league(folder, first_half, extra_files=[rest])
+    refresh.upsert_redelivered_files(spark, folder)
+    before = set(spark.table(refresh.MERGED_TABLE).inputFiles())
+    corrected = (second, "2020-03-01T00:00:00", [SEASONS[1981][2].replace(",5.1", ",6.1")])
+    landing.write_league(folder, first_half, extra_files=[rest, corrected])
+    spark.catalog.refreshByPath(folder)
+    refresh.upsert_redelivered_files(spark, folder)
+    after = set(spark.table(refresh.MERGED_TABLE).inputFiles())
+    assert len(before) == len(after) == 3 and all("_2.csv" in f for f in before ^ after)
+    merged = refresh.merged_staged_lines(spark)
+    frames.assert_same(merged, frames.duck_result(core.CLEAN_SEASON_FILES_SQL, folder), key=["line_id"])
+
+
+def test_streams_keep_the_named_tables_of_a_database(spark, tmp_path):
+    folder = str(tmp_path)
+    landing.write_league(folder, SEASONS)
+    incremental.incremental_career_refresh(spark, folder, database="live_ratings")
+    counts = {t: spark.table(f"live_ratings.{t}").count() for t in ("player", "rejects", "age_trend", "exp_trend")}
+    assert counts == {"player": 9, "rejects": 0, "age_trend": 5, "exp_trend": 3}
