@@ -17,6 +17,7 @@ and ``text`` is read.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -121,6 +122,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, delta: bool = False
     schema = schema.add("before", T.LongType()).add("n_tokens", T.IntegerType()).add("ids", T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark keeps all cores busy, and the memory of the library's own threads grows from task to task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, written = PieceEncoder(tokenizer), 0
         for batch in (part for whole in batches for part in slices(whole)):
             ids = encoder.encode(batch.column("text"))
