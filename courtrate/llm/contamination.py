@@ -56,22 +56,19 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW, gram: int = GR
     )
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM
-) -> DataFrame:
-    """Per document: ``doc_id, n_words, spans, items``.
+def split_words(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", words(lower_ascii(F.col("text")), ALPHANUMERIC).alias("words"))
 
-    ``spans`` lists the matching windows as (start, length) in words from 0,
-    ``items`` the ids of the benchmark items they belong to.
-    """
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+    """Per document that holds a benchmark window: ``doc_id, spans, items``, as in ``find_contamination``."""
     known = benchmark_windows(benchmark, window, gram)
     # At most one value for each possible window length.
     lengths = sorted(r.length for r in known.select("length").distinct().collect())
-    texts = docs.select("doc_id", words(lower_ascii(F.col("text")), ALPHANUMERIC).alias("words"))
+    texts = split_words(docs)
     if not lengths:
-        return texts.select(
+        return texts.filter(F.lit(False)).select(
             "doc_id",
-            F.size("words").alias("n_words"),
             F.array().cast("array<struct<start:int,length:int>>").alias("spans"),
             F.array().cast(known.schema["items"].dataType).alias("items"),
         )
@@ -116,7 +113,7 @@ def find_contamination(
     windows = texts.join(shared, "doc_id").select(
         "doc_id", F.explode(F.concat(*[candidates(n) for n in lengths])).alias("w")
     )
-    hits = (
+    return (
         windows.select("doc_id", "w.*")
         .join(known.select("length", "phrase", "items"), ["length", "phrase"])
         .groupBy("doc_id")
@@ -125,8 +122,18 @@ def find_contamination(
             F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
         )
     )
-    hits = stored(hits, "benchmark-hits")
-    counts = texts.groupBy("doc_id").agg(F.max(F.size("words")).alias("n_words"))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM
+) -> DataFrame:
+    """Per document: ``doc_id, n_words, spans, items``.
+
+    ``spans`` lists the matching windows as (start, length) in words from 0,
+    ``items`` the ids of the benchmark items they belong to.
+    """
+    hits = stored(benchmark_hits(docs, benchmark, window, gram), "benchmark-hits")
+    counts = split_words(docs).groupBy("doc_id").agg(F.max(F.size("words")).alias("n_words"))
     nothing = [F.array().cast(hits.schema[c].dataType) for c in ("spans", "items")]
     return counts.join(hits, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("spans", nothing[0]).alias("spans"), F.coalesce("items", nothing[1]).alias("items")
@@ -142,5 +149,5 @@ def count_covered(spans: Column) -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no benchmark window, with their columns unchanged."""
-    dirty = find_contamination(docs, benchmark, window).filter(F.size("spans") > 0).select("doc_id")
+    dirty = stored(benchmark_hits(docs, benchmark, window).select("doc_id"), "contaminated-documents")
     return docs.join(dirty, "doc_id", "left_anti").select(docs.columns)
