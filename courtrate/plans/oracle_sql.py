@@ -45,6 +45,20 @@ _PARSED_ORDER = ", ".join(
     for c in ["line_id", "league", "year", "name", "position", "age", "team", "GP", "GS", *DOUBLE_FIELDS]
 )
 
+
+def parsed_cte(name: str, judged: str) -> str:
+    """``name``: typed rows of the valid lines of ``judged``, which has ``f`` and ``bad``."""
+    return f"""
+{name} AS (
+  SELECT {_PARSED_ORDER} FROM (
+    SELECT line_id, league, year,
+    {_TYPED}
+    FROM {judged} WHERE bad IS NULL
+  )
+)
+"""
+
+
 # Current delivery of every file name, its lines, the staged lines, the
 # judged lines (first failing field) and the parsed rows.
 BASE_CTES = f"""
@@ -71,13 +85,7 @@ judged AS (
          CASE WHEN len(f) < 31 THEN 'too_few_fields' ELSE {_FIRST_BAD} END AS bad
   FROM (SELECT *, string_split(replace(line, '"', ''), ',') AS f FROM staged)
 ),
-parsed AS (
-  SELECT {_PARSED_ORDER} FROM (
-    SELECT line_id, league, year,
-    {_TYPED}
-    FROM judged WHERE bad IS NULL
-  )
-)
+{parsed_cte("parsed", "judged")}
 """
 
 REJECTS_SELECT = f"""
