@@ -25,8 +25,6 @@ HIDDEN = 8
 # Labelled documents to learn from, at most, for each language, and characters of each.
 SAMPLE = 1500
 EXCERPT = 256
-# Hash ranges of each language that are ranked on their own before the whole language.
-RANGES = 64
 STEPS = 300
 BATCH = 256
 RATE = 0.02
@@ -154,15 +152,18 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
 
 
 def first_excerpts(excerpts: DataFrame, sample: int) -> DataFrame:
-    """The first ``sample`` rows of each language by ``draw``.
+    """The first ``sample`` rows of each language by ``draw``, which is an evenly spread 64-bit hash.
 
-    Each hash range keeps its own first rows, so that no task ranks all documents
-    of a language.
+    Only draws low enough for about twice the sample are ranked, so that a
+    language of any size moves and sorts a few thousand rows. Rows with the same
+    draw, as of repeated documents, count as one there.
     """
-    for keys in (["lang", F.pmod("draw", F.lit(RANGES))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "excerpt"))
-        excerpts = excerpts.withColumn("place", place).filter(F.col("place") <= sample).drop("place")
-    return excerpts
+    share = F.least(F.lit(1.0), F.lit(2.0 * sample) / F.approx_count_distinct("draw"))
+    highest = excerpts.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("highest"))
+    # One row for each language.
+    low = excerpts.join(F.broadcast(highest), "lang").filter("draw <= highest").drop("highest")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    return low.withColumn("place", place).filter(F.col("place") <= sample).drop("place")
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE, seed: int = 0) -> LanguageModel | None:
