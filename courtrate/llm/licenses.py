@@ -77,13 +77,19 @@ def word_blocks(items: Column, longest: int) -> Column:
 
 
 def match_notices(
-    docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT
+    docs: DataFrame, notices: DataFrame | None = None, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """Per document and label with a match: ``doc_id, label, containment``, the best of its runs of words."""
+    """Per document and label with a match: ``doc_id, label, containment``, the best of its runs of words.
+
+    ``notices`` is a table of texts to look for, ``label, text``: sentences or
+    whole licenses, by default ``NOTICES``. Notices without a word match nothing.
+    """
     spark: SparkSession = docs.sparkSession
-    templates = spark.createDataFrame(notices, "label string, text string").select(
-        "label", license_words(F.col("text")).alias("words")
-    ).collect()
+    if notices is None:
+        notices = spark.createDataFrame(NOTICES, "label string, text string")
+    templates = notices.select("label", license_words(F.col("text")).alias("words")).filter("size(words) > 0").collect()
+    if not templates:
+        return docs.select("doc_id", F.lit("").alias("label"), F.lit(0.0).alias("containment")).limit(0)
     vocabulary = sorted({w for t in templates for w in t.words})
 
     # How many documents hold each word of the notices; other words never match.
@@ -128,15 +134,20 @@ def match_notices(
     )
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, containment: float = CONTAINMENT) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    phrases: dict[str, str] = PHRASES,
+    containment: float = CONTAINMENT,
+    notices: DataFrame | None = None,
+) -> DataFrame:
     """Per document: ``doc_id, n_words, places, phrase_labels, notices``.
 
     ``places`` lists where phrases start, in words from 0, and ``notices`` the
-    matching notices with their containment. Rows that share a document id share
-    their notices.
+    notices that match, with their containment. Rows that share a document id
+    share their notices.
     """
-    found = stored(match_notices(docs, containment=containment), "license-notices")
-    notices = found.groupBy("doc_id").agg(F.collect_list(F.struct("label", "containment")).alias("notices"))
+    found = stored(match_notices(docs, notices, containment), "license-notices")
+    matched = found.groupBy("doc_id").agg(F.collect_list(F.struct("label", "containment")).alias("notices"))
     split = docs.select("doc_id", license_words(F.col("text")).alias("words"))
     places = {label: phrase_places(F.col("words"), phrase) for phrase, label in phrases.items()}
     counted = split.select(
@@ -144,7 +155,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, containmen
     )
     labels = F.array(*[F.lit(label) for label in places])
     hit = F.filter(labels, lambda label, i: F.size(F.get("by_phrase", i)) > 0)
-    return counted.join(notices, "doc_id", "left").select(
+    return counted.join(matched, "doc_id", "left").select(
         "doc_id",
         "n_words",
         F.flatten("by_phrase").alias("places"),
