@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtrate.llm import contamination, mixing, near_duplicates, ranking, sharding
 from courtrate.llm.tables import read_table, stored
+from courtrate.session import source_tag, state_path
 
 SHARDS = 24
 
@@ -49,7 +50,8 @@ def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
         sharding.slot_of(F.col("doc_id")).alias("virtual_slot"),
         F.struct("*").alias("document"),
     )
-    slot_map = stored(sharding.edit_slot_map(sharding.slot_sizes(records), SHARDS), "slot-map")
+    path = state_path(spark, "corpus", f"pipeline-slot-map-{source_tag(folder)}")
+    slot_map = sharding.next_slot_map(sharding.slot_sizes(records), SHARDS, path)
     added = ["size", "virtual_slot", "shard", "slot"]
     kept = [F.col(f"document.`{c}`").alias(f"document_{c}" if c in added else c) for c in docs.columns]
     return sharding.assign_shards(records, slot_map).select(*kept, *added)

@@ -25,8 +25,9 @@ from courtrate.llm import (
     token_files,
     whitening,
 )
-from courtrate.llm.tables import read_table, scratch_path, stored
+from courtrate.llm.tables import read_table, scratch_path
 from courtrate.llm.vectors import is_finite
+from courtrate.session import source_tag, state_path
 
 SHARDS = 24
 
@@ -66,7 +67,11 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Place documents in 24 shards of near-equal bytes through fixed virtual slots."""
+    """Place documents in 24 shards of near-equal bytes through fixed virtual slots.
+
+    The slot map of a folder is stored: later runs edit it, so that few documents
+    change their shard when the folder has grown.
+    """
     docs = read_table(spark, folder, "documents")
     records = docs.select(
         "doc_id",
@@ -74,7 +79,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         sharding.slot_of(F.col("doc_id")).alias("virtual_slot"),
     )
-    slot_map = stored(sharding.edit_slot_map(sharding.slot_sizes(records), SHARDS), "slot-map")
+    path = state_path(spark, "corpus", f"slot-map-{source_tag(folder)}")
+    slot_map = sharding.next_slot_map(sharding.slot_sizes(records), SHARDS, path)
     placed = sharding.assign_shards(records, slot_map)
     return placed.select(
         "doc_id",

@@ -8,6 +8,7 @@ works on one row per slot, whatever the size of the corpus.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,21 +36,26 @@ def slot_sizes(records: DataFrame) -> DataFrame:
 def edit_slot_map(sizes: DataFrame, shards: int, current: DataFrame | None = None, slack: float = 0.02) -> DataFrame:
     """The next version of the slot map: ``version, virtual_slot, shard, bytes, rows``.
 
-    Slots are taken from the largest to the smallest. One stays in its shard
-    while that shard is at most ``slack`` above the mean size; otherwise, or
-    when it has no shard yet, it goes to the smallest shard. Without a current
-    map this packs all slots anew as version 1. With an empty corpus the map is
-    empty.
+    While all shards lie within ``slack`` of the mean size, every slot stays in
+    its shard. Otherwise slots are taken from the largest to the smallest: one
+    stays while its shard is not above the mean, or else goes to the smallest
+    shard, as do slots without a shard. Without a current map this packs all
+    slots anew as version 1. With an empty corpus the map is empty.
     """
     if current is None:
         slots = sizes.withColumn("shard", F.lit(None).cast("int")).withColumn("version", F.lit(0))
     else:
         slots = sizes.join(current.select("virtual_slot", "shard", "version"), "virtual_slot", "left")
+    load = F.sum("bytes").over(Window.partitionBy("shard"))
+    slots = slots.withColumn("load", F.when(F.col("shard").isNotNull(), load))
+    mean = F.sum("bytes") / shards
+    even = (F.max("load") <= (1 + slack) * mean) & (F.min("load") >= (1 - slack) * mean)
+    even &= (F.count_distinct("shard") == shards) & (F.max("shard") < shards)
     state = slots.agg(
         F.array_sort(
             F.collect_list(F.struct((-F.col("bytes")).alias("order"), "virtual_slot", "bytes", "rows", "shard"))
         ).alias("slots"),
-        (F.sum("bytes") * (1 + slack) / shards).alias("limit"),
+        F.when(even, F.sum("bytes")).otherwise(mean).alias("limit"),
         (F.coalesce(F.max("version"), F.lit(0)) + 1).alias("version"),
     )
     start = F.struct(
@@ -74,6 +80,26 @@ def edit_slot_map(sizes: DataFrame, shards: int, current: DataFrame | None = Non
     )
 
 
+def next_slot_map(sizes: DataFrame, shards: int, path: str) -> DataFrame:
+    """Edit the latest version of the slot map stored at ``path``, and store the result as the next one.
+
+    All versions stay in the folder. The first call starts the map.
+    """
+    spark = sizes.sparkSession
+    schema = "version int, virtual_slot int, shard int, bytes bigint, rows bigint"
+
+    def latest() -> DataFrame | None:
+        try:
+            versions = spark.read.schema(schema).parquet(path)
+        except AnalysisException:  # no map yet
+            return None
+        return versions.filter(F.col("version") == (versions.agg(F.max("version")).first()[0] or 0))
+
+    # One task writes a version, as one file that appears whole or not at all.
+    edit_slot_map(sizes, shards, latest()).coalesce(1).write.mode("append").parquet(path)
+    return latest()
+
+
 def assign_shards(records: DataFrame, slot_map: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the record's gapless position in its shard from 0.
 
