@@ -1,7 +1,7 @@
 """Physical plans: no Python in the rating path, broadcast season joins, pruned scans."""
 
 import frames
-from courtrate.operators import careers, ratings, scoring
+from courtrate.operators import careers, cleaning, ratings, scoring
 from courtrate.plans.panel import Panel
 
 
@@ -39,3 +39,8 @@ def test_trends_aggregate_partially(spark):
     panel = Panel.of(spark, frames.data_dir("sf0.001"))
     plan = executed(careers.trends(panel.deltas))
     assert "partial_" in plan
+
+
+def test_lines_are_cleaned_without_regex_replacement(spark):
+    panel = Panel.of(spark, frames.data_dir("sf0.001"))
+    assert "regexp_replace" not in executed(cleaning.parse_lines(panel.staged))
