@@ -44,3 +44,15 @@ def test_trends_aggregate_partially(spark):
 def test_lines_are_cleaned_without_regex_replacement(spark):
     panel = Panel.of(spark, frames.data_dir("sf0.001"))
     assert "regexp_replace" not in executed(cleaning.parse_lines(panel.staged))
+
+
+def test_scores_are_read_without_moving_rows(spark):
+    panel = Panel(spark, frames.data_dir("sf0.001"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = executed(panel.rated.select("league", "year", "nTOT"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "SortMergeJoin" not in plan
+    assert "min(age" not in plan
