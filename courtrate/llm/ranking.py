@@ -6,8 +6,9 @@ in a few text statistics, so the weights follow from logistic loss on feature
 differences. The cut between good and bad is a quantile of the strengths of
 labelled good documents, or lies halfway to the bad ones where there is a gap.
 
-Only the weights are learned from labels, on a bounded sample. Statistics and
-strengths are column expressions over whole texts. Empty and null texts have
+Every good document is compared with every bad one. Documents of nearly equal
+strength are summed up first, so the work grows with the documents and not with
+their pairs. Statistics and strengths are column expressions over whole texts. Empty and null texts have
 features of zero and a strength like any other text. Without labels of both
 kinds every document gets the same score and passes.
 """
@@ -21,11 +22,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtrate.llm.tables import stored
 from courtrate.llm.text import WHITESPACE, let, words
 
-# Labelled documents to learn from, at most, and pairs drawn for each of them.
-SAMPLE = 20_000
-PAIRS = 8
+# Strengths are summed up in steps of this width; the odds of a pair differ by as much at most.
+STEP = 0.1
 # The share of labelled good documents that the cut gives up.
 GIVEN_UP = 0.001
 # The score of a document right at the cut.
@@ -73,40 +74,68 @@ class Ranking:
         return 1 / (1 + F.exp(-strength))
 
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, seed: int = 0) -> Ranking:
-    """Learn from ``labels`` with ``doc_id`` and ``quality``, 1 for good and 0 for bad documents."""
+def learn_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all ``labels`` with ``doc_id`` and ``quality``, 1 for good and 0 for bad documents."""
     measured = docs.select("doc_id", features(F.col("text")).alias("features"))
     known = labels.filter("quality IN (0, 1)").select("doc_id", "quality")
-    rows = (
-        measured.join(known, "doc_id")
-        .select("quality", "features", F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
-        .orderBy("draw", "features")
-        .limit(sample)
-        .collect()
-    )
-    good = np.array([r.features for r in rows if r.quality == 1])
-    bad = np.array([r.features for r in rows if r.quality == 0])
-    if not len(good) or not len(bad):
+    size = len(COUNTED) + 2
+    rows = measured.join(known, "doc_id").select("quality", *[F.get("features", i).alias(f"x{i}") for i in range(size)])
+    rows = stored(rows, "labelled-features")
+    names = rows.columns[1:]
+    found = rows.agg(
+        F.count_distinct("quality").alias("kinds"),
+        *[F.avg(x).alias(f"mean_{x}") for x in names],
+        *[F.stddev_pop(x).alias(f"scale_{x}") for x in names],
+    ).first()
+    if found.kinds < 2:
         return Ranking([], 0.0)
-    return fit_pairs(good, bad, seed)
+    scale = np.array([found[f"scale_{x}"] for x in names]) + 1e-9
+    centred = [((F.col(x) - found[f"mean_{x}"]) / float(by)).alias(x) for x, by in zip(names, scale)]
+    weights = fit_pairs(rows.select("quality", *centred)) / scale
 
+    strength = sum(F.col(x) * float(w) for x, w in zip(names, weights))
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, seed: int = 0, penalty: float = 1e-3) -> Ranking:
-    """Newton steps on the mean logistic loss of preference pairs."""
-    rng = np.random.default_rng(seed)
-    pairs = PAIRS * max(len(good), len(bad))
-    scale = np.concatenate([good, bad]).std(axis=0) + 1e-9
-    difference = (good[rng.integers(0, len(good), pairs)] - bad[rng.integers(0, len(bad), pairs)]) / scale
-    weights = np.zeros(difference.shape[1])
-    for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ wrong / pairs - penalty * weights
-        curve = (difference * (wrong * (1 - wrong))[:, None]).T @ difference / pairs
-        weights += np.linalg.solve(curve + penalty * np.eye(len(weights)), slope)
-    weights /= scale
-    lowest_good, highest_bad = np.quantile(good @ weights, GIVEN_UP), np.quantile(bad @ weights, 1 - GIVEN_UP)
+    def quantile(quality: int, share: float) -> Column:
+        return F.percentile_approx(F.when(F.col("quality") == quality, strength), share, 1_000_000)
+
+    lowest_good, highest_bad = rows.agg(quantile(1, GIVEN_UP), quantile(0, 1 - GIVEN_UP)).first()
     # Where the two kinds leave a gap, the cut lies in its middle: unseen good documents may score lower.
-    return Ranking(weights.tolist(), float(min(lowest_good, (lowest_good + highest_bad) / 2)))
+    return Ranking(weights.tolist(), min(lowest_good, (lowest_good + highest_bad) / 2))
+
+
+def fit_pairs(points: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Newton steps on the mean logistic loss of all pairs of a good and a bad document.
+
+    ``points`` has ``quality``, then the features. A step reads the count, the sums and the
+    products of the features for each range of strengths.
+    """
+    names = points.columns[1:]
+    size = len(names)
+    upper = np.triu_indices(size)
+    sums = [F.count("*"), *[F.sum(x) for x in names], *[F.sum(F.col(names[i]) * F.col(names[j])) for i, j in zip(*upper)]]
+    weights = np.zeros(size)
+    for _ in range(25):
+        strength = sum(F.col(x) * float(w) for x, w in zip(names, weights))
+        ranges = np.array(points.groupBy("quality", F.round(strength / STEP)).agg(*sums).collect(), dtype=float)
+        parts = []
+        for quality in (1, 0):
+            held = ranges[ranges[:, 0] == quality][:, 2:]
+            products = np.zeros((len(held), size, size))
+            products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = held[:, size + 1 :]
+            parts.append((held[:, 0], held[:, 1 : size + 1], products))
+        (good, good_sums, good_products), (bad, bad_sums, bad_products) = parts
+        ahead = (good_sums @ weights / good)[:, None] - bad_sums @ weights / bad
+        wrong = 1 / (1 + np.exp(np.clip(ahead, -30, 30)))
+        pairs = good.sum() * bad.sum()
+        slope = ((wrong @ bad) @ good_sums - (good @ wrong) @ bad_sums) / pairs - penalty * weights
+        bend = wrong * (1 - wrong)
+        across = good_sums.T @ bend @ bad_sums
+        curve = np.tensordot(bend @ bad, good_products, 1) + np.tensordot(good @ bend, bad_products, 1) - across - across.T
+        change = np.linalg.solve(curve / pairs + penalty * np.eye(size), slope)
+        weights += change
+        if np.abs(change).max() < 1e-3:
+            break
+    return weights
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

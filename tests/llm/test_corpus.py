@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtrate.llm import (
     contamination,
@@ -229,6 +230,21 @@ def test_mix_meets_its_limit_and_keeps_every_document(spark, docs, none):
     assert mixing.draw_documents(none, mixing.plan_mix(none)).count() == 0
 
 
+def test_ranking_weighs_all_pairs_of_labelled_documents(spark):
+    # Invented texts: good ones have fewer capitals on average, but the kinds overlap.
+    rows = [(i, ("A" * (i * 7 % 5 + 3 * (i % 3 == 0)) + " word" * (1 + i % 11)), int(i % 3 > 0)) for i in range(120)]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    learned = ranking.learn_ranking(corpus, corpus.select("doc_id", "quality"))
+    found = corpus.select("quality", ranking.features(F.col("text"))).collect()
+    x = np.array([r[1] for r in found])
+    scale = x.std(axis=0) + 1e-9
+    kind = np.array([r[0] for r in found])
+    apart = ((x[kind == 1][:, None] - x[kind == 0]) / scale).reshape(-1, x.shape[1])
+    weights = np.array(learned.weights) * scale
+    slope = apart.T @ (1 / (1 + np.exp(apart @ weights))) / len(apart) - 1e-3 * weights
+    assert np.abs(slope).max() < 2e-3
+
+
 def test_ranking_orders_held_out_documents(spark, docs, none):
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).upper() + " !! ## " * 9) for i in range(300)]
     corpus = spark.createDataFrame(rows, "doc_id bigint, text string")
