@@ -152,18 +152,23 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
 
 
 def first_excerpts(excerpts: DataFrame, sample: int) -> DataFrame:
-    """The first ``sample`` rows of each language by ``draw``, which is an evenly spread 64-bit hash.
+    """The first ``sample`` rows of each language by ``draw``, a number that is spread evenly over its range.
 
     Only draws low enough for about twice the sample are ranked, so that a
     language of any size moves and sorts a few thousand rows. Rows with the same
     draw, as of repeated documents, count as one there.
     """
     share = F.least(F.lit(1.0), F.lit(2.0 * sample) / F.approx_count_distinct("draw"))
-    highest = excerpts.groupBy("lang").agg((share * 2.0**64 - 2.0**63).alias("highest"))
+    least, most = F.min("draw").cast("double"), F.max("draw").cast("double")
+    cut = F.when(share < 1, least + share * (most - least)).otherwise(F.lit(float("inf")))
+    highest = excerpts.groupBy("lang").agg(cut.alias("highest"))
     # One row for each language.
     low = excerpts.join(F.broadcast(highest), "lang").filter("draw <= highest").drop("highest")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    return low.withColumn("place", place).filter(F.col("place") <= sample).drop("place")
+    # Ranked in parts first, so that no task sorts all low rows of a language.
+    for part in (["lang", F.pmod("draw", F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*part).orderBy("draw", "excerpt"))
+        low = low.withColumn("place", place).filter(F.col("place") <= sample).drop("place")
+    return low
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE, seed: int = 0) -> LanguageModel | None:
