@@ -1,7 +1,9 @@
 """Physical plans: no Python in the rating path, broadcast season joins, pruned scans."""
 
 import frames
+import pytest
 from courtrate.operators import careers, cleaning, ratings, scoring
+from courtrate.plans import reports
 from courtrate.plans.panel import Panel
 
 
@@ -56,3 +58,8 @@ def test_scores_are_read_without_moving_rows(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
     assert "SortMergeJoin" not in plan
     assert "min(age" not in plan
+
+
+@pytest.mark.parametrize("report", [reports.league_parity])
+def test_reports_without_experience_skip_its_join(spark, report):
+    assert "min(age" not in executed(report(spark, frames.data_dir("sf0.001")))
