@@ -3,7 +3,7 @@
 import frames
 import pytest
 from courtrate.operators import careers, cleaning, ratings, scoring
-from courtrate.plans import reports
+from courtrate.plans import extras, reports
 from courtrate.plans.panel import Panel
 
 
@@ -60,6 +60,6 @@ def test_scores_are_read_without_moving_rows(spark):
     assert "min(age" not in plan
 
 
-@pytest.mark.parametrize("report", [reports.league_parity])
+@pytest.mark.parametrize("report", [reports.league_parity, extras.approx_rating_quantiles])
 def test_reports_without_experience_skip_its_join(spark, report):
     assert "min(age" not in executed(report(spark, frames.data_dir("sf0.001")))
