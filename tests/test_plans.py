@@ -60,6 +60,6 @@ def test_scores_are_read_without_moving_rows(spark):
     assert "min(age" not in plan
 
 
-@pytest.mark.parametrize("report", [reports.league_parity, extras.approx_rating_quantiles])
+@pytest.mark.parametrize("report", [reports.league_parity, reports.category_leaders, extras.approx_rating_quantiles])
 def test_reports_without_experience_skip_its_join(spark, report):
     assert "min(age" not in executed(report(spark, frames.data_dir("sf0.001")))
