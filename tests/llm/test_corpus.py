@@ -20,6 +20,7 @@ from courtrate.llm import (
     ranking,
     repeats,
     sharding,
+    tables,
     token_files,
 )
 
@@ -168,6 +169,30 @@ def test_repeats_match_brute_force(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_near_copies_are_cut_without_storing_their_strings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "scratch_path", lambda _, name: str(tmp_path / name))
+    # Made-up near copies, each with changed words, some with text that repeats itself.
+    base, texts = prose(1, 1500).split(), []
+    for i in range(40):
+        draw = random.Random(i)
+        words = [draw.choice(["é", "new", ""]) if draw.random() < 0.01 else w for w in base[draw.randrange(300) :]]
+        texts.append(" ".join(words) + "ab" * draw.randrange(90) * (i % 3))
+    found = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    kept, seen = {r.doc_id: bytes(r.kept) for r in found}, set()
+    for i, data in enumerate(t.encode() for t in texts):
+        strings = [data[k : k + 50] for k in range(len(data) - 49)]
+        gone = {p for k, s in enumerate(strings) if s in seen for p in range(k, k + 50)}
+        seen.update(strings)
+        assert kept[i] == bytes(c for p, c in enumerate(data) if p not in gone)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts))
+
+
+def test_a_copy_listed_twice_stays_two_rows(spark):
+    rows = [(1, BASE), (2, BASE), (2, BASE)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == [(1, BASE.encode()), (2, b""), (2, b"")]
+
+
 def test_phrases_and_notices(docs, none):
     found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert len(found) == len(TEXTS)
