@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from courtrate.plans.core import AGE_TREND_TABLE, EXP_TREND_TABLE, PLAYER_TABLE,
 from courtrate.plans.joins import write_intermediate
 from courtrate.plans.oracle_sql import BASE_CTES, RATED_CTES, with_ctes
 from courtrate.plans.panel import Panel
-from courtrate.schema import STAGED_COLUMNS, TREND_COLUMNS
+from courtrate.schema import PARSED_COLUMNS, STAGED_COLUMNS, TREND_COLUMNS, rated_columns
 from courtrate.session import output_path, source_tag
-from courtrate.sources.releases import Releases
+from courtrate.sources.releases import SEASON_INDEX, Releases
 from courtrate.sources.sinks import replace_tables
 from courtrate.sources.tables import read_landing, read_table
 
@@ -143,16 +144,24 @@ FROM both_ratings JOIN revised USING (league, year) GROUP BY league, year, name
 """
 
 
+def _with_experience(player: DataFrame) -> DataFrame:
+    """Add experience, which a change of any season can move in all others, to stored ratings."""
+    scores = [c for c in player.columns if c not in PARSED_COLUMNS]
+    return scoring.with_experience(player, "left").select(*PARSED_COLUMNS, "experience", *scores)
+
+
 def releases_of(spark: SparkSession, data_dir: str) -> Releases:
     """The yearly rating releases of a landing folder."""
-    return Releases(spark, output_path(spark, "rating_releases", source_tag(data_dir)))
+    folder = output_path(spark, "rating_releases", source_tag(data_dir))
+    return Releases(spark, folder, by_season={STAGED_TABLE: lambda lines: lines, PLAYER_TABLE: _with_experience})
 
 
 def rating_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staged lines, ratings and trends as known at each year's end; report every season of each release.
 
-    A release starts from the one before and rates only seasons that got a
-    delivery since. Its tables become visible together and stay readable:
+    A release stores and rates only seasons that got a delivery since the one
+    before, and shares all others with it. Trends are worked out again for the
+    leagues of these seasons. Its tables become visible together and stay readable:
     ``releases_of(spark, folder).table("player", 2021)``.
     """
     landing = read_landing(spark, data_dir)
@@ -165,7 +174,8 @@ def rating_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     def current_by(release: int) -> DataFrame:
         return current_deliveries(files.filter(F.year("delivered_at") <= release)).join(digests, "delivery_id")
 
-    reports, known, staged, player = [], current_by(0), None, None
+    reports, known, previous = [], current_by(0), None
+    stored = [c for c in rated_columns(categories) if c != "experience"]
     for release in years:
         current = write_intermediate(current_by(release), "release-files")
         earlier = known.select("file_name", F.col("delivery_id").alias("old_id"), F.col("digest").alias("old_digest"))
@@ -182,23 +192,32 @@ def rating_releases(spark: SparkSession, data_dir: str) -> DataFrame:
         moved = compared.filter("old_id IS NULL OR old_id <> delivery_id")
         seasons = write_intermediate(moved.select(*SEASON).distinct(), "release-seasons")
 
+        attempt = uuid.uuid4().hex
         lines = corrections.staged_files(landing.lines, current.join(seasons, SEASON, "left_semi"))
-        lines = write_intermediate(lines, "release-lines")
+        lines = releases.write(attempt, STAGED_TABLE, lines.select(*STAGED_COLUMNS))
         parsed = write_intermediate(cleaning.parse_lines(lines), "release-rows")
-        rated = write_intermediate(corrections.rerate(player, parsed, seasons, categories), "release-ratings")
-        if player is not None:
-            lines = corrections.replace_seasons(staged, lines, seasons)
-            rated = write_intermediate(corrections.replace_seasons(player, rated, seasons), "release-player")
-        releases.publish(
-            release, {STAGED_TABLE: lines.select(*STAGED_COLUMNS), PLAYER_TABLE: rated, **trend_tables(rated)}
-        )
-        known = current
-        staged, player = releases.table(STAGED_TABLE, release), releases.table(PLAYER_TABLE, release)
-        counted = staged.groupBy(*SEASON).agg(F.count("*").alias("staged_lines")).join(
-            player.groupBy(*SEASON).agg(F.count("*").alias("rated_rows"), F.avg("nTOT").alias("mean_nTOT")), SEASON, "left"
+        rated = scoring.score_without_experience(parsed, categories).select(*stored)
+        rated = releases.write(attempt, PLAYER_TABLE, rated)
+
+        index = lines.groupBy(*SEASON).agg(F.lit(attempt).alias("attempt"), F.count("*").alias("staged_lines")).join(
+            rated.groupBy(*SEASON).agg(F.count("*").alias("rated_rows"), F.avg("nTOT").alias("mean_nTOT")), SEASON, "left"
         )
+        if previous is not None:
+            shared = releases.read(previous, SEASON_INDEX).join(seasons, SEASON, "left_anti")
+            index = index.unionByName(shared)
+        index = releases.write(attempt, SEASON_INDEX, index)
+
+        leagues = seasons.select("league").distinct()
+        trends = trend_tables(releases.read(attempt, PLAYER_TABLE).join(leagues, "league", "left_semi"))
+        for name, trend in trends.items():
+            if previous is not None:
+                trend = trend.unionByName(releases.read(previous, name).join(leagues, "league", "left_anti"))
+            releases.write(attempt, name, trend)
+        releases.commit(release, attempt)
+
+        known, previous = current, attempt
         reports.append(
-            status.join(counted, SEASON, "left")
+            status.join(index, SEASON, "left")
             .fillna(0, ["staged_lines", "rated_rows"])
             .select(F.lit(release).alias("release"), *SEASON, "staged_lines", "rated_rows", "mean_nTOT", "status")
         )

@@ -168,3 +168,27 @@ def test_a_stopped_write_leaves_all_tables_whole(spark):
     replace_tables({"first_part": new, "second_part": new})
     assert [spark.table(t).count() for t in ("first_part", "second_part")] == [5, 5]
     assert reader.count() == 3
+
+
+def test_releases_store_every_version_of_a_season_once(spark, tmp_path):
+    """1980 arrives a year after the others and makes all players older in experience; 1981 is corrected later."""
+    folder = str(tmp_path)
+    late = (file_name(1980), "2021-03-01T00:00:00", ["", landing.RAW_HEADER, *SEASONS[1980]])
+    corrected = (file_name(1981), "2022-03-01T00:00:00", ["", landing.RAW_HEADER, *SEASONS[1981][:2]])
+    landing.write_league(folder, {y: SEASONS[y] for y in (1981, 1982)}, extra_files=[late, corrected])
+    counts = {(r.release, r.year): r.staged_lines for r in corrections.rating_releases(spark, folder).collect()}
+    assert counts == {(2020, 1981): 3, (2020, 1982): 3} | {(2021, y): 3 for y in SEASONS} | {
+        (2022, 1980): 3, (2022, 1981): 2, (2022, 1982): 3
+    }
+    releases = corrections.releases_of(spark, folder)
+    for name in ("staged_lines", "player"):
+        # Six lines at first, then three of 1980 and two of 1981.
+        assert spark.read.parquet(f"{releases.folder}/*/{name}").count() == 6 + 3 + 2
+    for release in (2020, 2021, 2022):
+        fresh = state_of(spark, folder, f"year(delivered_at) <= {release}")
+        found = releases.table("player", release)
+        assert found.columns == fresh.rated.columns
+        assert same_rows(found.select("line_id", "name", "experience"), fresh.rated.select("line_id", "name", "experience"))
+        trend = {(r.axis, r.ageOrExp): r.deltaN_count for r in careers.trends(fresh.deltas).collect()}
+        stored = releases.table("age_trend", release).union(releases.table("exp_trend", release))
+        assert {(r.axis, r.ageOrExp): r.deltaN_count for r in stored.collect()} == trend
