@@ -33,6 +33,13 @@ def test_previous_values(spark):
     assert len(got) == len(pdf)
 
 
+def test_previous_values_read_their_rows_once(spark, tmp_path):
+    uneven_rows(spark)[0].write.parquet(f"{tmp_path}/rows")
+    df = spark.read.parquet(f"{tmp_path}/rows")
+    plan = previous_values(df, ["key"], ["t"], ["id"], ["v"])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_ranks_with_ties(spark):
     rng = random.Random(5)
     # Invented values: a third are equal, others nearly so, one is NaN.
