@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtrate.functions.names import normalized_name
 from courtrate.operators.ordered import rank_from_top
 from courtrate.operators.rosters import birth_year
+from courtrate.plans.joins import write_intermediate
 from courtrate.schema import SEASON_KEYS
 
 SEASON = list(SEASON_KEYS)
@@ -43,7 +44,8 @@ def all_time_value(rated: DataFrame, totals: DataFrame, persons: DataFrame) -> D
             F.max("value").alias("best_value"),
         )
     )
-    return rank_from_top(careers, ["league"], "career_value")
+    # Ranking reads the values twice, and they take far longer to work out than to store.
+    return rank_from_top(write_intermediate(careers, "career-values"), ["league"], "career_value")
 
 
 def forecast(rated: DataFrame, trend: DataFrame, years: int = FORECAST_YEARS) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import frames
 import landing
 from courtrate.functions.names import normalize_name
+from courtrate.operators.history import all_time_value
 from courtrate.operators.ordered import rank_from_top
 from courtrate.plans import core, history
 from test_golden import SEASONS
@@ -35,6 +36,14 @@ def test_every_value_is_ranked_whatever_its_range(spark):
     assert all(r["rank"] == 1 + sum(k == r.league and v > r.v for k, v in rows) for r in found[::17] + found[:12])
 
 
+def test_career_values_are_worked_out_once(spark):
+    rated = spark.createDataFrame([(1, "A", "x", 2000, "T", 9)], "line_id long, league string, name string, year int, team string, GP int")
+    values, persons = rated.selectExpr("line_id", "1.5D AS nTOT_defined"), rated.selectExpr("line_id", "line_id AS person_id")
+    ranked = all_time_value(rated, values, persons)
+    assert "ExistingRDD" not in ranked._jdf.queryExecution().sparkPlan().toString()
+    assert [(r.person_id, r.career_value, r["rank"]) for r in ranked.collect()] == [(1, 1.5, 1)]
+
+
 def test_registry_matches_brute_force(spark):
     """Link rows pair by pair, then compare persons and the stored table."""
     path = frames.data_dir("odd")
