@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtrate.plans.joins import keep
 from courtrate.schema import BASKETBALL_CATEGORIES, DOUBLE_FIELDS
 
 
@@ -27,7 +28,9 @@ def player_archetype_clusters(rated: DataFrame, k: int = 6, seed: int = 7, categ
     """
     ns = [c.n for c in categories]
     rows = rated.filter(F.greatest(*[F.col(c).isNull() for c in ns]) == F.lit(False))
-    data = VectorAssembler(inputCols=ns, outputCol="features").transform(rows.select("line_id", "league", "year", "name", *ns))
+    # Kept, so that clustering and assignment don't each score all rows again and fetch all season statistics.
+    rows = keep(rows.select("line_id", "league", "year", "name", *ns))
+    data = VectorAssembler(inputCols=ns, outputCol="features").transform(rows)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="archetype", maxIter=40).fit(data)
     centers = model.clusterCenters()
     assigned = model.transform(data)
